@@ -28,9 +28,10 @@ def iso_text_to_utc(c) -> Column:
     The pattern guard rejects forms Spark's cast accepts but ISO does not
     (``2025``, ``2025-1-3``, a bare time).
     """
-    s = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    norm = F.regexp_replace(F.regexp_replace(s, ",", "."), "z$", "Z")
-    return F.when(s.rlike(ISO_TIMESTAMP), norm.try_cast("timestamp"))
+    s = _col(c)
+    stripped_matches = s.rlike(r"^\s*" + ISO_TIMESTAMP[1:-1] + r"\s*$")
+    norm = F.regexp_replace(F.regexp_replace(F.regexp_replace(s, r"^\s+|\s+$", ""), ",", "."), "z$", "Z")
+    return F.when(stripped_matches, norm.try_cast("timestamp"))
 
 
 def epoch_ms_to_ts(c) -> Column:

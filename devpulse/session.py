@@ -64,3 +64,11 @@ def warehouse_root(spark: SparkSession) -> str:
     under the shared checkpoint folder."""
     configured = spark.conf.get("spark.devpulse.warehouse", None)
     return configured.rstrip("/") if configured else scratch_path(spark, "warehouse")
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage,
+    so several consumers reuse one computation and a lost executor does not
+    force recomputing the inputs."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
