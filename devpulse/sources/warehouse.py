@@ -36,6 +36,8 @@ class State:
     superseded: list[tuple[int, list[str]]] = field(default_factory=list)
     dim_version: int | None = None
     next_id: int = 1
+    # Last committed micro-batch id per stream name.
+    streams: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(
@@ -45,6 +47,7 @@ class State:
                 "superseded": [[b, d] for b, d in self.superseded],
                 "dim_version": self.dim_version,
                 "next_id": self.next_id,
+                "streams": self.streams,
             }
         )
 
@@ -57,6 +60,7 @@ class State:
             superseded=[(int(b), list(ds)) for b, ds in d["superseded"]],
             dim_version=d["dim_version"],
             next_id=d["next_id"],
+            streams={k: int(v) for k, v in d.get("streams", {}).items()},
         )
 
 
