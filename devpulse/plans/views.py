@@ -21,15 +21,21 @@ TOP_USERS = 15
 TOP_GROUPS = 5
 HORIZON = 7
 
-# Splits of the daily trend: name -> group value expression.
-SPLITS = {
-    "overall": F.lit("Overall"),
-    "practice": F.col("practice"),
-    "level": F.col("level"),
-    "model": F.when(is_body(API_REQUEST) & F.col("model").isNotNull(), F.col("model")),
-    "event_name": F.coalesce(F.col("event_name"), F.lit("Unknown")),
-    "terminal_type": F.coalesce(F.col("terminal_type"), F.lit("Unknown")),
-}
+# Splits of the daily trend, in display order.
+SPLITS = ["overall", "practice", "level", "model", "event_name", "terminal_type"]
+
+
+def split_value(name: str):
+    """Group value of a row under one split; NULL rows are left out of the split."""
+    if name == "overall":
+        return F.lit("Overall")
+    if name in ("practice", "level"):
+        return F.col(name)
+    if name == "model":
+        return F.when(is_body(API_REQUEST) & F.col("model").isNotNull(), F.col("model"))
+    if name in ("event_name", "terminal_type"):
+        return F.coalesce(F.col(name), F.lit("Unknown"))
+    raise ValueError(f"unknown split {name!r}; expected one of {', '.join(SPLITS)}")
 
 
 def _tagged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +74,7 @@ def trend_rows(tagged: DataFrame, splits: list[str] | None = None) -> DataFrame:
     """Daily trend per (view, split, date, group); one generated row per split
     before the partial aggregation, so no extra shuffle."""
     names = splits or list(SPLITS)
-    structs = F.array(*[F.struct(F.lit(n).alias("split"), SPLITS[n].cast("string").alias("group_value")) for n in names])
+    structs = F.array(*[F.struct(F.lit(n).alias("split"), split_value(n).cast("string").alias("group_value")) for n in names])
     exploded = tagged.select(
         "view_id", "event_date", "input_tokens", "output_tokens", "cost_usd", F.inline(structs)
     ).filter(F.col("group_value").isNotNull())
