@@ -9,6 +9,8 @@ from devpulse.operators import enrich as enrich_ops
 from devpulse.operators import usage as ops
 from devpulse import sources
 from devpulse.plans.inputs import Inputs
+from devpulse.session import warehouse_root
+from devpulse.sources.warehouse import Warehouse
 
 
 def load_staff_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,8 +19,11 @@ def load_staff_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_staff_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current employee dimension: the latest row per email."""
-    return Inputs(spark, tables_dir).directory()
+    """Upsert every export into a new dimension version of the configured
+    warehouse and return the current dimension (the latest row per email)."""
+    wh = Warehouse(spark, warehouse_root(spark))
+    wh.upsert_dimension(dim_ops.clean_directory(sources.staff_directory(spark, tables_dir)))
+    return wh.dimension()
 
 
 def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,4 +108,11 @@ def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.deduplicate_events(Inputs(spark, tables_dir).events())
+    """Adopt the loaded fact into the configured warehouse, compact it by
+    rewriting only the dates holding copies, and return the live fact."""
+    wh = Warehouse(spark, warehouse_root(spark))
+    state, load = wh.reserve_id()
+    wh.write_fact(Inputs(spark, tables_dir).events(), load)
+    wh.commit_append(state, load)
+    wh.deduplicate()
+    return wh.fact()

@@ -137,6 +137,30 @@ class Warehouse:
         state.superseded = state.superseded + [(load, dates)]
         return self._commit(state)
 
+    def deduplicate(self) -> list[str]:
+        """Compact the live fact so each occurrence (source_file, batch_line,
+        event_pos) appears once, rewriting only the dates that hold copies.
+
+        The rewritten dates are written as a new load and the state marks the
+        earlier loads as no longer counting on those dates. Returns the dates.
+        """
+        from devpulse.operators.usage import deduplicate_events
+        from devpulse.schema import OCCURRENCE_KEY
+
+        state = self.state()
+        fact = self.fact(state)
+        dup_dates = (
+            fact.groupBy(*OCCURRENCE_KEY, "event_date").count().filter(F.col("count") > 1).select("event_date").distinct()
+        )
+        dates = sorted(str(r["event_date"]) for r in dup_dates.collect())
+        if not dates:
+            return []
+        state, load = self.reserve_id()
+        affected = fact.filter(F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
+        self.write_fact(deduplicate_events(affected), load)
+        self.commit_rewrite(state, load, dates)
+        return dates
+
     # -------------------------------------------------------------- dimension
     def dim_path(self, version: int) -> str:
         return f"{self.root}/dim/version={version}"
@@ -144,6 +168,18 @@ class Warehouse:
     def write_dimension(self, dim: DataFrame, version: int) -> None:
         dim.write.mode("errorifexists").parquet(self.dim_path(version))
 
+    def upsert_dimension(self, cleaned: DataFrame, replace: bool = False) -> int:
+        """Upsert cleaned directory rows into a new dimension version and switch
+        to it only after it is written; returns the version."""
+        from devpulse.operators.directory import upsert_directory
+
+        state, version = self.reserve_id()
+        current = None if replace else self.dimension_with_precedence(state)
+        self.write_dimension(upsert_directory(cleaned, current), version)
+        state.dim_version = version
+        self._commit(state)
+        return version
+
     def dimension_with_precedence(self, state: State | None = None) -> DataFrame | None:
         s = state or self.state()
         if s.dim_version is None:

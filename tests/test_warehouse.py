@@ -103,3 +103,34 @@ def test_date_filter_reaches_the_scan(spark, sf001):
 
     plan = usage.daily_api_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event_name), EqualTo(event_name,api_request)" in plan
+
+
+def test_deduplicate_rewrites_only_dates_with_copies(spark, wh, sf001):
+    from devpulse.operators.usage import deduplicate_events
+    from devpulse.sources import usage_events
+
+    ev = usage_events(spark, sf001)
+    state, load = wh.reserve_id()
+    wh.write_fact(ev, load)
+    wh.commit_append(state, load)
+    dates = wh.deduplicate()
+    assert dates
+    live = wh.fact()
+    expected = deduplicate_events(ev)
+    assert live.count() == expected.count()
+    from collections import Counter
+
+    assert Counter(map(tuple, live.collect())) == Counter(map(tuple, expected.collect()))
+    assert wh.deduplicate() == []
+    assert wh.state().superseded[-1][1] == dates
+
+
+def test_upsert_dimension_versions(spark, wh, sf001):
+    from devpulse import sources
+
+    cleaned = dim_ops.clean_directory(sources.staff_directory(spark, sf001))
+    v1 = wh.upsert_dimension(cleaned)
+    first = wh.dimension()
+    v2 = wh.upsert_dimension(cleaned)
+    assert v2 > v1
+    assert wh.dimension().exceptAll(first).count() == 0 and first.exceptAll(wh.dimension()).count() == 0
