@@ -354,3 +354,30 @@ def deduplicate_events(ev: DataFrame) -> DataFrame:
     every column, so any one is kept. Copies collapse map-side before the
     shuffle. Idempotent."""
     return ev.dropDuplicates(OCCURRENCE_KEY)
+
+
+def model_error_summary(ev: DataFrame) -> DataFrame:
+    """Per model: API errors next to API requests (both by event_name), the
+    error share of all calls, distinct status codes, mean retry attempt and
+    mean error duration. Models with neither kind of row are absent."""
+    from devpulse.operators.kinds import API_ERROR
+
+    calls = ev.filter(F.col("model").isNotNull() & (is_name(API_REQUEST) | is_name(API_ERROR)))
+    err = is_name(API_ERROR)
+    agg = calls.groupBy("model").agg(
+        F.count_if(is_name(API_REQUEST)).alias("api_requests"),
+        F.count_if(err).alias("api_errors"),
+        F.count_distinct(F.when(err, F.col("status_code"))).alias("status_codes"),
+        round_half_away(F.avg(F.when(err, F.col("attempt"))), 3).alias("avg_attempt"),
+        round_half_away(F.avg(F.when(err, F.col("duration_ms"))), 2).alias("avg_error_duration_ms"),
+    )
+    share = safe_ratio(F.col("api_errors"), F.col("api_errors") + F.col("api_requests"))
+    return agg.select(
+        "model",
+        "api_requests",
+        "api_errors",
+        round_half_away(share, 4).alias("error_share"),
+        "status_codes",
+        "avg_attempt",
+        "avg_error_duration_ms",
+    )

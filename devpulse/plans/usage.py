@@ -116,3 +116,8 @@ def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.commit_append(state, load)
     wh.deduplicate()
     return wh.fact()
+
+
+def model_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API error rates, status codes and retries per model."""
+    return ops.model_error_summary(Inputs(spark, tables_dir).events())
