@@ -92,9 +92,25 @@ def _key(obj: str, key: str) -> str:
 
 
 def _object_or_null(raw: str, text: str) -> Column:
-    """The parsed value of column ``raw`` when it is one JSON object spanning ``text``."""
-    trailing_brace = F.regexp_replace(F.col(text), r"\s+$", "").endswith("}")
-    return F.when((variant_type(F.col(raw)) == "OBJECT") & trailing_brace, F.col(raw))
+    """The parsed value of column ``raw`` when it is one JSON object spanning ``text``.
+
+    Text that parses and starts with ``{`` is an object, so the test reads
+    only the ends of the text instead of walking the parsed document; the
+    closing-brace test rejects trailing content after the object.
+    """
+    t = F.col(text)
+    # Common case first: the brace is the very first / last character.
+    opens = (F.substring(t, 1, 1) == "{") | (F.regexp_extract(t, r"^\s*(\S)", 1) == "{")
+    closes = (F.substring(t, -1, 1) == "}") | (F.regexp_extract(t, r"(\S)\s*$", 1) == "}")
+    return F.when(F.col(raw).isNotNull() & opens & closes, F.col(raw))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Decoding is CPU-bound: when the input arrives in fewer partitions than
+    the cluster has cores (a few large files), spread it round-robin first.
+    Inputs already split into many partitions are left as they are."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -103,7 +119,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Intermediate values are separate columns so each JSON document is
     parsed once and each test is evaluated once per row.
     """
-    raw = lines.select("source_file", "line_no", "line_text", F.try_parse_json("line_text").alias("_raw"))
+    raw = spread(lines).select("source_file", "line_no", "line_text", F.try_parse_json("line_text").alias("_raw"))
     batch = raw.select("source_file", "line_no", "line_text", _object_or_null("_raw", "line_text").alias("_batch"))
     status = (
         F.when(F.col("line_text").isNull() | is_blank(F.col("line_text")), BLANK)
@@ -242,22 +258,13 @@ def classify_events(lines: DataFrame) -> DataFrame:
     return decode_envelopes(envelope_rows(lines)).select("source_file", "line_no", "event_pos", "status")
 
 
-def _objects(decoded: DataFrame) -> DataFrame:
-    """Adds the payload's attributes, scope and resource as maps of variants
-    (NULL when not an object), so each key is a map lookup."""
-    pv = F.col("_p")
-    return decoded.select(
-        "*",
-        *[_get(pv, f"$.{o}", "map<string,variant>").alias(f"_{o}") for o in ("attributes", "scope", "resource")],
-    )
-
-
 def _text(obj: str, key: str) -> Column:
-    return F.try_variant_get(F.try_element_at(F.col(f"_{obj}"), F.lit(key)), "$", "string")
+    return _get(F.col("_p"), _key(obj, key))
 
 
 def flatten_columns() -> list[Column]:
-    """The fact columns of a decoded envelope row (after :func:`_objects`)."""
+    """The fact columns of a decoded envelope row: direct path lookups into
+    the parsed payload (a non-object attributes value yields NULLs)."""
     pv = F.col("_p")
     attrs = {c: _text("attributes", k).alias(c) for k, c in TEXT_ATTRIBUTES.items()}
     ints = {k: text_to_bigint(_text("attributes", k)).alias(k) for k in INTEGER_ATTRIBUTES}
@@ -292,7 +299,7 @@ def flatten_columns() -> list[Column]:
 
 def flatten_events(decoded: DataFrame) -> DataFrame:
     """Typed, flat fact rows of the accepted envelopes."""
-    return _objects(decoded.filter(F.col("status") == INSERTED)).select(*flatten_columns())
+    return decoded.filter(F.col("status") == INSERTED).select(*flatten_columns())
 
 
 def flatten_telemetry(lines: DataFrame) -> DataFrame:
