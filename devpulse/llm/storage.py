@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that driver and executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from devpulse.session import scratch_path
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it back.
+
+    The result is computed once, doesn't depend on the executors that made
+    it, and cuts the lineage.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
