@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.llm.decontamination import benchmark_overlaps
+from devpulse.llm.mixing import mix_sources
+from devpulse.llm.near_duplicates import near_duplicate_groups
+from devpulse.llm.quality import judge_quality
 from devpulse.llm.repeated_bytes import remove_repeated_bytes
 from devpulse.llm.repeated_words import remove_repeated_passages
+from devpulse.llm.resharding import reshard
+from devpulse.llm.secret_scan import KINDS, scan_secrets
 from devpulse.sources.tables import read_table
 
 
@@ -16,6 +22,52 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
     return out.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's counts, and whether quality rules keep it."""
+    return judge_quality(read_table(spark, tables_dir, "documents"), carry=["doc_id"]).select("document.*", "*").drop("document")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by four-word shingles, and whether it is the one to keep."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), size=4)
+    return groups.select("document.doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many credentials each document seems to hold, and where."""
+    found = scan_secrets(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("document.doc_id", *map(count, KINDS), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix by weights 1, 2, 3 takes from each document, three passes at most."""
+    mix = mix_sources(read_table(spark, tables_dir, "documents"), [1, 2, 3], most_epochs=3, carry=["doc_id"])
+    return mix.select("document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard, of eight with nearly equal bytes, that each document moves to from its source's."""
+    placed = reshard(read_table(spark, tables_dir, "documents"), shards=8, old="source", carry=["doc_id", "text"])
+    crc = F.crc32(F.coalesce(F.col("document.text"), F.lit("")).cast("binary"))
+    return placed.select(
+        "document.doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    found = benchmark_overlaps(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "n_compared", "n_agree", "begin")
+
+
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 35-word passages that the corpus repeats."""
     out = remove_repeated_passages(read_table(spark, tables_dir, "documents"), length=35)
