@@ -88,11 +88,10 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     left, right = (x.withColumn("node", F.floor(F.col("offset") / LEAF)).join(suspects, ["archive", "node"], "left_semi") for x in (first, second))
     columns = ["archive", "offset", "record_id", "length", "digest"]
     a = left.select(*columns, F.lit(True).alias("in_first"))
-    b = right.select("archive", "offset", *(F.col(c).alias(f"other_{c}") for c in columns[2:]), F.lit(True).alias("in_second"))
+    b = right.select(*(F.col(c).alias(f"other_{c}") for c in columns), F.lit(True).alias("in_second"))
     # An empty record shares its offset with the next one, so the length tells which is meant.
-    pairs = a.join(b, (a["archive"] == b["archive"]) & (a["offset"] == b["offset"]) & ((a["length"] == 0) == (b["other_length"] == 0)), "full")
+    same_kind = (F.col("length") == 0) == (F.col("other_length") == 0)
+    pairs = a.join(b, (F.col("archive") == F.col("other_archive")) & (F.col("offset") == F.col("other_offset")) & same_kind, "full")
     damage = F.when(F.col("in_first").isNull(), "missing from first").when(F.col("in_second").isNull(), "missing from second").otherwise("changed")
     differs = F.col("in_first").isNull() | F.col("in_second").isNull() | ~F.col("digest").eqNullSafe(F.col("other_digest"))
-    return pairs.where(differs).select(
-        F.coalesce(a["archive"], b["archive"]).alias("archive"), F.coalesce(a["offset"], b["offset"]).alias("offset"), F.coalesce("record_id", "other_record_id").alias("record_id"), damage.alias("damage")
-    )
+    return pairs.where(differs).select(*(F.coalesce(c, f"other_{c}").alias(c) for c in columns[:3]), damage.alias("damage"))

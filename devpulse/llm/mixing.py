@@ -20,7 +20,7 @@ from devpulse.llm.storage import saved
 #: The seeded order is cut into this many stretches to find where a part of a pass ends.
 STRETCHES = 4096
 
-WORDS = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def fill(sizes: list[int], weights: list[float], most_epochs: float) -> list[float]:
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most_epochs
     sized = docs.select(
         F.struct(*(carry or docs.columns)).alias("document"),
         F.col("source").cast("string").alias("source"),
-        F.coalesce(WORDS, F.lit(0)).cast("long").alias("size"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col("doc_id"), text).alias("draw"),
     )
     sized = saved(sized, "document-sizes")
