@@ -16,15 +16,9 @@ def _col(c) -> Column:
 
 
 def round_half_away(c, places: int) -> Column:
-    """Round a double half away from zero to ``places`` decimals.
-
-    Computed as ``sign(x) * floor(|x| * 10^n + 0.5) / 10^n`` on the binary
-    value, with negative zero folded to zero and NaN/NULL passed through.
-    """
-    x = _col(c).cast("double")
-    scale = float(10**places)
-    r = F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
-    return F.when(x.isNull(), F.lit(None).cast("double")).when(r == 0, F.lit(0.0)).otherwise(r)
+    """Round a double half away from zero to ``places`` decimals, judged by its
+    shortest decimal form, so 0.145 becomes 0.15."""
+    return F.round(_col(c).cast("double"), places)
 
 
 def safe_ratio(num, den) -> Column:

@@ -102,12 +102,13 @@ def fit_summary(history: DataFrame, keys: list[str] | None = None) -> DataFrame:
         F.sqrt(F.avg(sq)).alias("rmse"),
         F.sum(sq).alias("ss_res"),
         F.sum((F.col("y") - F.col("mean_y")) * (F.col("y") - F.col("mean_y"))).alias("ss_tot"),
+        (F.max("y") > F.min("y")).alias("varies"),
     )
     return agg
 
 
 def r2_col() -> Column:
-    return F.when((F.col("n") >= 2) & (F.col("ss_tot") > 0), F.lit(1.0) - F.col("ss_res") / F.col("ss_tot"))
+    return F.when((F.col("n") >= 2) & F.col("varies"), F.lit(1.0) - F.col("ss_res") / F.col("ss_tot"))
 
 
 def status_col() -> Column:

@@ -91,44 +91,40 @@ def _key(obj: str, key: str) -> str:
     return f'$.{obj}["{key}"]'
 
 
-def _object_or_null(raw: str, text: str) -> Column:
-    """The parsed value of column ``raw`` when it is one JSON object spanning ``text``.
+def _parsed_object(text: str) -> Column:
+    """The value of column ``text`` if it is one JSON object and nothing else.
 
-    Text that parses and starts with ``{`` is an object, so the test reads
-    only the ends of the text instead of walking the parsed document; the
-    closing-brace test rejects trailing content after the object.
+    The parser stops after the first value it meets, so the text is parsed as
+    the only element of an array: more text after it either breaks the array
+    or adds elements.
     """
     t = F.col(text)
-    # Common case first: the brace is the very first / last character.
     opens = (F.substring(t, 1, 1) == "{") | (F.regexp_extract(t, r"^\s*(\S)", 1) == "{")
-    closes = (F.substring(t, -1, 1) == "}") | (F.regexp_extract(t, r"(\S)\s*$", 1) == "}")
-    return F.when(F.col(raw).isNotNull() & opens & closes, F.col(raw))
+    return F.when(opens, F.try_parse_json(F.concat(F.lit('{"only":['), t, F.lit("]}"))))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Decoding is CPU-bound: when the input arrives in fewer partitions than
-    the cluster has cores (a few large files), spread it round-robin first.
-    Inputs already split into many partitions are left as they are."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+def _only(wrapped: str) -> Column:
+    return F.when(_get(F.col(wrapped), "$.only[1]", "variant").isNull(), _get(F.col(wrapped), "$.only[0]", "variant"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Per line: its status, the parsed batch (VARIANT) and the envelope array.
 
     Intermediate values are separate columns so each JSON document is
-    parsed once and each test is evaluated once per row.
+    parsed once and each test is evaluated once per row. The text itself is
+    kept for bad lines only, since every envelope of a line repeats it.
     """
-    raw = spread(lines).select("source_file", "line_no", "line_text", F.try_parse_json("line_text").alias("_raw"))
-    batch = raw.select("source_file", "line_no", "line_text", _object_or_null("_raw", "line_text").alias("_batch"))
+    raw = lines.select("source_file", "line_no", "line_text", _parsed_object("line_text").alias("_raw"))
+    batch = raw.select("source_file", "line_no", "line_text", _only("_raw").alias("_batch"))
     status = (
         F.when(F.col("line_text").isNull() | is_blank(F.col("line_text")), BLANK)
         .when(F.col("_batch").isNotNull(), BATCH)
         .otherwise(BAD_BATCH)
     )
-    parsed = batch.select("*", status.alias("line_status"))
+    parsed = batch.select("source_file", "line_no", "line_text", "_batch", status.alias("line_status"))
+    bad_text = F.when(F.col("line_status") == BAD_BATCH, F.col("line_text")).alias("line_text")
     envelopes = F.when(F.col("line_status") == BATCH, _get(F.col("_batch"), "$.logEvents", "array<variant>"))
-    return parsed.withColumn("_envelopes", envelopes)
+    return parsed.select("source_file", "line_no", bad_text, "_batch", "line_status", envelopes.alias("_envelopes"))
 
 
 def read_log_lines(lines: DataFrame) -> DataFrame:
@@ -166,8 +162,10 @@ def envelope_rows(lines: DataFrame, outer: bool = False) -> DataFrame:
     narrow frame carries every line and every envelope.
     """
     p = parse_lines(lines)
-    gen = F.posexplode_outer("_envelopes") if outer else F.posexplode("_envelopes")
-    rows = p.select("source_file", "line_no", "line_text", "line_status", *_batch_fields(F.col("_batch")), gen.alias("event_pos", "_env"))
+    # The inner form adds a test of the array's size, which Spark moves below the parse and so repeats it.
+    gen = F.posexplode_outer("_envelopes").alias("event_pos", "_env")
+    rows = p.select("source_file", "line_no", "line_text", "line_status", *_batch_fields(F.col("_batch")), gen)
+    rows = rows if outer else rows.filter(F.col("event_pos").isNotNull())
     e = F.col("_env")
     msg = _get(e, "$.message", "variant")
     is_str = F.coalesce(variant_type(msg) == "STRING", F.lit(False))
@@ -217,8 +215,8 @@ def decode_envelopes(env: DataFrame) -> DataFrame:
     ``_p`` and ``event_timestamp``. Each step is its own projection so the
     parse and the time resolution run once per envelope.
     """
-    raw = env.withColumn("_raw", F.when(F.col("message_is_string"), F.try_parse_json("message")))
-    parsed = raw.withColumn("_p", _object_or_null("_raw", "message")).drop("_raw")
+    raw = env.withColumn("_raw", F.when(F.col("message_is_string"), _parsed_object("message")))
+    parsed = raw.withColumn("_p", _only("_raw")).drop("_raw")
     pv = F.col("_p")
     ts_v = _get(pv, _key("attributes", "event.timestamp"), "variant")
     fields = parsed.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions import round_half_away, safe_ratio
 from devpulse.operators.enrich import unknown_if_blank
+from devpulse.session import stored
 
 ANOMALY_ABS_Z = 2.0
 
@@ -25,11 +26,14 @@ def _w(keys: list[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
 
-def daily_token_baseline(daily: DataFrame, window_days: int | None = 30, value: str = "total_tokens") -> DataFrame:
+def daily_token_baseline(
+    daily: DataFrame, window_days: int | None = 30, value: str = "total_tokens", keys: list[str] | None = None
+) -> DataFrame:
     """Mean and sample deviation of the daily values with the anomaly threshold;
     zeros when there are no dates."""
+    keys = list(keys or [])
     y = F.coalesce(F.col(value), F.lit(0)).cast("double")
-    agg = daily.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("m"), F.stddev_samp(y).alias("s"))
+    agg = daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("m"), F.stddev_samp(y).alias("s"))
     cols = [
         F.coalesce(round_half_away(F.col("m"), 3), F.lit(0.0)).alias("mean_daily_tokens"),
         F.when(F.col("n") >= 2, F.coalesce(round_half_away(F.col("s"), 3), F.lit(0.0))).otherwise(F.lit(0.0)).alias(
@@ -39,7 +43,7 @@ def daily_token_baseline(daily: DataFrame, window_days: int | None = 30, value:
     ]
     if window_days is not None:
         cols.append(F.lit(int(window_days)).cast("int").alias("window_days"))
-    return agg.select(*cols)
+    return agg.select(*keys, *cols)
 
 
 def zscore_anomalies(
@@ -66,21 +70,57 @@ def zscore_anomalies(
     return hits.select(*keys, "event_date", value, round_half_away(F.col("_z_raw"), 3).alias("z_score"), *carry)
 
 
+def exact_percentiles(rows: DataFrame, value: str, points: dict[str, float], keys: list[str]) -> DataFrame:
+    """Exact percentiles of ``value`` per group of ``keys``, one column for each point.
+
+    Rows are counted per distinct value, and values fall into stretches whose
+    width grows with their root. The sizes of the stretches tell which of them
+    hold the wanted ranks, and only those are put in order, so no task sees
+    all values of a group.
+    """
+    v = F.col(value).cast("double")
+    counts = rows.filter(v.isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_stretch", F.signum("_v") * F.floor(F.sqrt(F.abs("_v"))))
+    upto = Window.partitionBy(*keys).orderBy("_stretch")
+    sizes = counts.groupBy(*keys, "_stretch").agg(F.sum("_n").alias("_size")).select(
+        "*", (F.sum("_size").over(upto) - F.col("_size")).alias("_begin"), (F.sum("_size").over(Window.partitionBy(*keys)) - 1).alias("_last")
+    )
+    wanted = F.array(
+        *[
+            F.struct(F.lit(name).alias("point"), F.lit(side).alias("side"), rounded(F.lit(p) * F.col("_last")).cast("bigint").alias("rank"))
+            for name, p in points.items()
+            for side, rounded in (("low", F.floor), ("high", F.ceil))
+        ]
+    )
+    inside = F.filter(wanted, lambda w: (w["rank"] >= F.col("_begin")) & (w["rank"] < F.col("_begin") + F.col("_size")))
+    hit = sizes.withColumn("_wanted", inside).filter(F.size("_wanted") > 0)
+    near = counts.join(hit, [*keys, "_stretch"])
+    end = F.col("_begin") + F.sum("_n").over(Window.partitionBy(*keys, "_stretch").orderBy("_v"))
+    found = near.withColumn("_end", end).select(*keys, "_v", "_n", "_end", "_last", F.explode("_wanted").alias("_w"))
+    found = found.filter((F.col("_w.rank") < F.col("_end")) & (F.col("_w.rank") >= F.col("_end") - F.col("_n")))
+
+    def at(name: str, side: str) -> Column:
+        return F.max(F.when((F.col("_w.point") == name) & (F.col("_w.side") == side), F.col("_v")))
+
+    def between(name: str, p: float) -> Column:
+        place = F.lit(p) * F.max("_last")
+        return at(name, "low") + (at(name, "high") - at(name, "low")) * (place - F.floor(place))
+
+    return found.groupBy(*keys).agg(*[between(name, p).alias(name) for name, p in points.items()])
+
+
 def _distribution_aggs(value: str) -> list[Column]:
     v = F.col(value).cast("double")
-    pts = list(DISTRIBUTION_POINTS.values())
     return [
         F.count(F.lit(1)).alias("session_count"),
         F.min(v).alias("_min"),
         F.avg(v).alias("_mean"),
         F.max(v).alias("_max"),
-        F.percentile(v, F.array(*[F.lit(p) for p in pts])).alias("_pct"),
     ]
 
 
 def _distribution_cols() -> list[Column]:
-    names = list(DISTRIBUTION_POINTS)
-    pct = {n: F.col("_pct")[i] for i, n in enumerate(names)}
+    pct = {n: F.col(f"_{n}") for n in DISTRIBUTION_POINTS}
 
     def r(c: Column) -> Column:
         return F.coalesce(round_half_away(c, 3), F.lit(0.0))
@@ -100,15 +140,16 @@ def _distribution_cols() -> list[Column]:
 
 def token_distribution(sessions: DataFrame, value: str = "session_tokens", keys: list[str] | None = None) -> DataFrame:
     """Count, min, mean, median, p90, p95, p99, max and IQR of ``value`` per
-    group (3 places). Without keys, one row, all zeros when empty.
-
-    ``percentile`` is exact: its buffer holds one entry per distinct value
-    of the group (integer token totals repeat heavily), merged after a
-    map-side partial aggregation.
-    """
+    group (3 places). Without keys, one row, all zeros when empty."""
     keys = list(keys or [])
-    agg = sessions.groupBy(*keys).agg(*_distribution_aggs(value))
-    return agg.select(*keys, *_distribution_cols())
+    # Without keys, everything is one group under a constant.
+    by = keys or ["_all"]
+    # Stored, since both the sums and the percentiles read it.
+    rows = stored((sessions if keys else sessions.withColumn("_all", F.lit(1))).select(*by, value), "session-values")
+    agg = rows.groupBy(*keys).agg(*_distribution_aggs(value))
+    agg = agg if keys else agg.withColumn("_all", F.lit(1))
+    points = exact_percentiles(rows, value, {f"_{n}": p for n, p in DISTRIBUTION_POINTS.items()}, by)
+    return agg.join(points, by, "left").select(*keys, *_distribution_cols())
 
 
 def practice_variability(sessions: DataFrame) -> DataFrame:
@@ -263,10 +304,11 @@ def global_correlations(daily: DataFrame, sessions: DataFrame, keys: list[str] |
     return pearson_pairs(long, keys)
 
 
-def practice_correlations(sessions: DataFrame) -> DataFrame:
+def practice_correlations(sessions: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Two session pairs per practice (NULL or empty practice as Unknown)."""
-    m = session_metrics(sessions).withColumn("practice", unknown_if_blank("practice"))
-    return pearson_pairs(_long_pairs(m, PRACTICE_PAIRS, ["practice"], 1), ["practice"])
+    by = [*(keys or []), "practice"]
+    m = session_metrics(sessions, keys).withColumn("practice", unknown_if_blank("practice"))
+    return pearson_pairs(_long_pairs(m, PRACTICE_PAIRS, by, 1), by)
 
 
 def high_token_sessions(sessions: DataFrame, limit: int = 10, keys: list[str] | None = None) -> DataFrame:
@@ -278,11 +320,9 @@ def high_token_sessions(sessions: DataFrame, limit: int = 10, keys: list[str] |
     """
     keys = list(keys or [])
     tok = F.col("session_tokens").cast("double")
-    if keys:
-        t = sessions.groupBy(*keys).agg(F.percentile(tok, 0.95).alias("_t"))
-        above = sessions.join(t, keys)
-    else:
-        above = sessions.withColumn("_t", sessions.agg(F.percentile(tok, 0.95)).scalar())
+    by = keys or ["_all"]
+    rows = stored(sessions if keys else sessions.withColumn("_all", F.lit(1)), "session-totals")
+    above = rows.join(exact_percentiles(rows, "session_tokens", {"_t": 0.95}, by), by)
     above = above.filter((F.col("_t") > 0) & (tok >= F.col("_t")))
     order = [F.desc("session_tokens"), F.asc("session_id")]
     k = max(int(limit), 1)

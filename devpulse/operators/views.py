@@ -8,22 +8,17 @@ model never matches).
 
 Matching is an equi-join on event_date: each view is first expanded to the
 dates of the data that fall in its range (views x distinct dates, a small
-table whose size is checked before it is broadcast), then the list tests
+table that is stored first, so Spark chooses the join by its size), then the list tests
 run as a filter on the joined rows. Events are never shuffled for the
 match, and no per-view loop runs on the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest (view, date) table broadcast to the event scan; larger ones use a
-# shuffled join, with adaptive execution splitting skewed dates.
-MAX_BROADCAST_VIEW_DATES = 2_000_000
+from devpulse.session import stored
 
 LIST_FILTERS = [("practices", "practice"), ("levels", "level"), ("models", "model"), ("users", "user_email")]
 
@@ -63,37 +58,6 @@ def view_dates(events: DataFrame, views: DataFrame) -> DataFrame:
 def apply_views(enriched: DataFrame, views: DataFrame) -> DataFrame:
     """Enriched rows tagged with each view that keeps them (a row may appear
     once per matching view)."""
-    vd = view_dates(enriched, views)
-    n = vd.count()
-    side = F.broadcast(vd) if n <= MAX_BROADCAST_VIEW_DATES else vd
-    joined = enriched.join(side, "event_date")
+    # Stored, so Spark knows its bytes and picks the join by them.
+    joined = enriched.join(stored(view_dates(enriched, views), "view-dates"), "event_date")
     return joined.filter(list_predicate()).drop(*[l for l, _ in LIST_FILTERS])
-
-
-@dataclass(frozen=True)
-class FilterSet:
-    """One ad-hoc filter set, as a dashboard user would pick it."""
-
-    date_from: date | None = None
-    date_to: date | None = None
-    practices: tuple[str, ...] = ()
-    levels: tuple[str, ...] = ()
-    models: tuple[str, ...] = ()
-    users: tuple[str, ...] = ()
-
-    def predicate(self) -> Column:
-        lo, hi = self.date_from, self.date_to
-        if lo and hi and lo > hi:
-            lo, hi = hi, lo
-        cond = F.lit(True)
-        if lo:
-            cond = cond & (F.col("event_date") >= F.lit(lo))
-        if hi:
-            cond = cond & (F.col("event_date") <= F.lit(hi))
-        for values, col in [(self.practices, "practice"), (self.levels, "level"), (self.models, "model"), (self.users, "user_email")]:
-            if values:
-                cond = cond & F.col(col).isin(list(values))
-        return cond
-
-    def apply(self, enriched: DataFrame) -> DataFrame:
-        return enriched.filter(self.predicate())

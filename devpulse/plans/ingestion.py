@@ -34,7 +34,10 @@ def flatten_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsing.quarantine_rejects(Inputs(spark, tables_dir).lines())
+    """Load the delivery in append mode and return what that load put into quarantine."""
+    wh = Warehouse(spark, warehouse_root(spark))
+    run_id = _load_job(spark, tables_dir, replace=False, warehouse=wh).first()["run_id"]
+    return wh.quarantine([run_id])
 
 
 def ingest_counters_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,9 +110,9 @@ def counters_of(audit_rows: DataFrame) -> DataFrame:
     )
 
 
-def _load_job(spark: SparkSession, tables_dir: str, replace: bool) -> DataFrame:
+def _load_job(spark: SparkSession, tables_dir: str, replace: bool, warehouse: Warehouse | None = None) -> DataFrame:
     i = Inputs(spark, tables_dir)
-    wh = Warehouse(spark, warehouse_root(spark))
+    wh = warehouse or Warehouse(spark, warehouse_root(spark))
     return load(
         wh,
         i.lines(),
@@ -142,7 +145,8 @@ def export_batches(ev: DataFrame, out_dir: str) -> DataFrame:
     batches = packing.pack_log_batches(ev)
     batches.write.mode("errorifexists").parquet(f"{out_dir}/batches")
     stored = spark.read.parquet(f"{out_dir}/batches")
-    stored.select("event_date", "event_hour", "batch_no", "line_text").sortWithinPartitions(
+    # One file for each date: a date's lines are written, in order, by one task, whose sort can spill.
+    stored.select("event_date", "event_hour", "batch_no", "line_text").repartition("event_date").sortWithinPartitions(
         "event_date", "event_hour", "batch_no"
     ).select("event_date", "line_text").write.mode("errorifexists").partitionBy("event_date").text(f"{out_dir}/lines")
     return stored

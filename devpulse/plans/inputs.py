@@ -30,7 +30,10 @@ class Inputs:
         return enrich_events(self.events(), self.directory())
 
     def lines(self) -> DataFrame:
-        return sources.telemetry_lines(self.spark, self.tables_dir)
+        """Delivery lines; ``spark.devpulse.decode.partitions`` deals them out anew before they are decoded."""
+        lines = sources.telemetry_lines(self.spark, self.tables_dir)
+        partitions = self.spark.conf.get("spark.devpulse.decode.partitions", None)
+        return lines.repartition(int(partitions)) if partitions else lines
 
     def views(self) -> DataFrame:
         return sources.saved_views(self.spark, self.tables_dir)

@@ -23,9 +23,9 @@ from devpulse.session import checkpointed
 def as_array(df: DataFrame, order: list[str]) -> Column:
     """``df`` as one array of row structs, sorted by the ``order`` columns first
     (an empty array when ``df`` has no rows)."""
-    rest = [c for c in df.columns if c not in order]
-    s = F.struct(*[F.col(c) for c in order + rest])
-    return df.agg(F.array_sort(F.collect_list(s))).scalar()
+    keys = [(F.col(c) if isinstance(c, str) else c).alias(f"key_{i}") for i, c in enumerate(order)]
+    rows = F.array_sort(F.collect_list(F.struct(*keys, F.struct(*df.columns).alias("row"))))
+    return df.agg(F.transform(rows, lambda r: r["row"])).scalar()
 
 
 def as_struct(df: DataFrame) -> Column:
@@ -43,10 +43,10 @@ def advanced_statistics_of(daily: DataFrame, sessions: DataFrame, window_days: i
         ),
         as_struct(stats.token_distribution(sessions)).alias("session_token_distribution"),
         as_array(stats.practice_variability(sessions), ["practice"]).alias("practice_variability"),
-        as_array(stats.high_token_sessions(sessions), ["session_id"]).alias("high_token_sessions"),
+        as_array(stats.high_token_sessions(sessions), [-F.col("session_tokens"), "session_id"]).alias("high_token_sessions"),
         F.struct(
-            as_array(glob, ["metric_x", "metric_y"]).alias("global"),
-            as_array(by_practice, ["practice", "metric_x", "metric_y"]).alias("by_practice"),
+            as_array(glob, [-F.abs("pearson_r"), "metric_x", "metric_y"]).alias("global"),
+            as_array(by_practice, [-F.abs("pearson_r"), "practice", "metric_x", "metric_y"]).alias("by_practice"),
         ).alias("correlation_analysis"),
     ]
 

@@ -108,12 +108,11 @@ def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adopt the loaded fact into the configured warehouse, compact it by
-    rewriting only the dates holding copies, and return the live fact."""
+    """Count the loaded fact as part of the configured warehouse, rewrite only
+    the dates holding copies, and return the live fact."""
+    Inputs(spark, tables_dir)
     wh = Warehouse(spark, warehouse_root(spark))
-    state, load = wh.reserve_id()
-    wh.write_fact(Inputs(spark, tables_dir).events(), load)
-    wh.commit_append(state, load)
+    wh.adopt(f"{tables_dir.rstrip('/')}/usage_events.parquet")
     wh.deduplicate()
     return wh.fact()
 

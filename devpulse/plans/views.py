@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from devpulse import sources
 from devpulse.functions import round_half_away, sum0
 from devpulse.operators import forecast as fc
 from devpulse.operators import stats
@@ -18,8 +19,9 @@ from devpulse.session import checkpointed
 V = ["view_id"]
 TOP_TOOLS = 20
 TOP_USERS = 15
-TOP_GROUPS = 5
+TOP_GROUPS = 3
 HORIZON = 7
+MOST_DAYS = 90
 
 # Splits of the daily trend, in display order.
 SPLITS = ["overall", "practice", "level", "model", "event_name", "terminal_type"]
@@ -214,6 +216,63 @@ def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.select("view_id", "event_date", "predicted_tokens", "lower_bound", "upper_bound", fc.status_col().alias("status"))
 
 
+def view_daily_token_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per view, mean and deviation of its daily API tokens; zeros for a view that keeps nothing."""
+    tagged, views = _tagged(spark, tables_dir)
+    return _baseline_by_view(daily_api_rows(tagged), views)
+
+
+def _baseline_by_view(daily: DataFrame, views: DataFrame) -> DataFrame:
+    found = stats.daily_token_baseline(daily, window_days=None, keys=V)
+    values = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("mean_daily_tokens", "std_daily_tokens")]
+    threshold = F.lit(stats.ANOMALY_ABS_Z).alias("anomaly_threshold_abs_z")
+    return views.select("view_id").join(found, "view_id", "left").select("view_id", *values, threshold)
+
+
+def view_practice_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per view and practice, correlations of request depth and cache use over the view's sessions."""
+    sessions = usage_ops.session_totals(_tagged(spark, tables_dir)[0], keys=V)
+    return stats.practice_correlations(sessions, keys=V).drop("pair_no")
+
+
+def view_predictive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per view, history and forecast of the measure it charts, with the quality of the fit on every row.
+
+    The chart settings name the measure (total tokens if unset; an unknown one
+    gives no rows) and the days to forecast (7 if unset, within 1 to 90).
+    """
+    tagged, views = _tagged(spark, tables_dir)
+    charts = sources.view_charts(spark, tables_dir)
+    days = F.least(F.greatest(F.coalesce("forecast_days", F.lit(HORIZON)), F.lit(1)), F.lit(MOST_DAYS))
+    settings = views.select("view_id").join(charts, "view_id", "left").select(
+        "view_id", F.coalesce("forecast_target", F.lit("total_tokens")).alias("target_metric"), days.alias("days")
+    )
+    labels = F.create_map(*[F.lit(x) for pair in fc.TARGET_LABELS.items() for x in pair])
+    settings = settings.withColumn("target_label", F.try_element_at(labels, F.col("target_metric"))).filter(F.col("target_label").isNotNull())
+    measure = F.coalesce(*[F.when(F.col("target_metric") == t, F.coalesce(F.col(t), F.lit(0)).cast("double")) for t in fc.TARGET_LABELS])
+    series = trend_rows(tagged, ["overall"]).join(settings, "view_id").select("view_id", "event_date", measure.alias("y"))
+    history = checkpointed(fc.fit_history(series, "y", keys=V))
+    summary = fc.fit_summary(history, keys=V)
+    past = fc.trend_history(history, keys=V).withColumn("section", F.lit("history"))
+    future = fc.forecast(summary, MOST_DAYS, keys=V).drop("n", "status").withColumn("section", F.lit("forecast"))
+    fit = summary.join(settings, "view_id").select(
+        "view_id",
+        "target_metric",
+        "target_label",
+        F.col("n").cast("int").alias("training_points"),
+        round_half_away("mae", 3).alias("mae"),
+        round_half_away("rmse", 3).alias("rmse"),
+        round_half_away(fc.r2_col(), 4).alias("r2"),
+        fc.status_col().alias("status"),
+        F.date_add("last_date", F.col("days")).alias("until"),
+    )
+    rows = past.unionByName(future, allowMissingColumns=True).join(fit, "view_id").filter(F.col("event_date") <= F.col("until"))
+    return rows.select(
+        "view_id", "event_date", "section", *fit.columns[1:-1], "actual_tokens", "fitted_tokens", "residual", "residual_zscore", "is_anomaly",
+        "predicted_tokens", "lower_bound", "upper_bound",
+    )
+
+
 def view_advanced_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per view, the advanced statistics sections as nested arrays."""
     tagged, views = _tagged(spark, tables_dir)
@@ -239,6 +298,8 @@ def view_advanced_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
         (pv, "practice_variability", ["practice"]),
         (high, "high_token_sessions", ["session_tokens"]),
         (glob, "correlations", ["pair_no"]),
+        (stats.practice_correlations(sessions, keys=V), "practice_correlations", ["practice", "pair_no"]),
+        (_baseline_by_view(daily, views), "daily_token_baseline", []),
     ]:
         out = out.join(nest(df, name, order), "view_id", "left")
     dist_s = dist.select("view_id", F.struct(*[c for c in dist.columns if c != "view_id"]).alias("session_token_distribution"))

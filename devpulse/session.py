@@ -32,8 +32,10 @@ def build_session(app_name: str = "devpulse", master: str | None = None, **conf:
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Event dates and hours are UTC parts, so the session clock must be UTC."""
+    """Settings that results depend on: event dates and hours are UTC parts, and
+    a JSON object that repeats a key is valid and keeps the last value."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -72,3 +74,11 @@ def checkpointed(df):
     force recomputing the inputs."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """Write ``df`` as Parquet to a new folder under the shared one and read it
+    back: computed once, safe from lost executors, and of a size Spark knows."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -54,3 +54,13 @@ def saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("date_to").cast("date"),
         *[F.col(c).cast("array<string>") for c in ["practices", "levels", "models", "users"]],
     )
+
+
+def view_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart and forecast settings of saved views."""
+    df = read_table(spark, tables_dir, "view_charts")
+    return df.select(
+        F.col("view_id").cast("bigint"),
+        *[F.col(c).cast("string") for c in ["group_by", "measure", "forecast_target"]],
+        F.col("forecast_days").cast("int"),
+    )

@@ -20,7 +20,9 @@ folders without listing their files' contents.
 from __future__ import annotations
 
 import json
+import time
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,12 @@ class State:
     next_id: int = 1
     # Last committed micro-batch id per stream name.
     streams: dict[str, int] = field(default_factory=dict)
+    # Paths of loads that lie outside the warehouse.
+    adopted: dict[int, str] = field(default_factory=dict)
+
+    def rewrites(self) -> set[int]:
+        """Loads that only replace dates of earlier ones."""
+        return {load for load, _ in self.superseded}
 
     def to_json(self) -> str:
         return json.dumps(
@@ -48,6 +56,7 @@ class State:
                 "dim_version": self.dim_version,
                 "next_id": self.next_id,
                 "streams": self.streams,
+                "adopted": self.adopted,
             }
         )
 
@@ -61,6 +70,7 @@ class State:
             dim_version=d["dim_version"],
             next_id=d["next_id"],
             streams={k: int(v) for k, v in d.get("streams", {}).items()},
+            adopted={int(k): v for k, v in d.get("adopted", {}).items()},
         )
 
 
@@ -86,8 +96,9 @@ class Warehouse:
         return State.from_json(row["value"]) if row else State()
 
     def _commit(self, state: State) -> State:
-        """Write the next state record. The new folder must not exist, so two
-        writers racing for one version cannot both succeed."""
+        """Write the next state record, failing if that version is there already.
+        The test isn't atomic on every file system, so a warehouse has one
+        writer at a time."""
         state.version += 1
         self.spark.createDataFrame([(state.to_json(),)], "value string").coalesce(1).write.mode(
             "errorifexists"
@@ -95,9 +106,14 @@ class Warehouse:
         return state
 
     def reserve_id(self) -> tuple[State, int]:
+        """The state and a number for a new load or dimension version.
+
+        Numbers grow with the clock, so an attempt that failed before its
+        commit leaves folders that no later attempt runs into.
+        """
         s = self.state()
-        n = s.next_id
-        s.next_id += 1
+        n = max(s.next_id, time.time_ns() // 1000)
+        s.next_id = n + 1
         return s, n
 
     # ------------------------------------------------------------------- fact
@@ -105,7 +121,8 @@ class Warehouse:
         return f"{self.root}/fact/load={load}"
 
     def write_fact(self, rows: DataFrame, load: int) -> None:
-        rows.select(*[n for n, _ in FACT_COLUMNS]).write.mode("errorifexists").partitionBy("event_date").parquet(
+        # Each date's rows come together, large dates in several tasks, so few files are written.
+        rows.select(*[n for n, _ in FACT_COLUMNS]).hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(
             self.fact_path(load)
         )
 
@@ -113,16 +130,26 @@ class Warehouse:
         """The live fact rows: committed loads, minus superseded (load, date) pairs."""
         s = state or self.state()
         empty = self.spark.createDataFrame([], ddl(FACT_COLUMNS))
-        if not s.loads:
+        own = [n for n in s.loads if n not in s.adopted]
+        # The schema is given, since a load may have accepted no row.
+        schema = f"{ddl(FACT_COLUMNS)}, load bigint"
+        parts = [self.spark.read.parquet(s.adopted[n]).withColumn("load", F.lit(n)) for n in s.loads if n in s.adopted]
+        if own:
+            parts.append(self.spark.read.schema(schema).option("basePath", f"{self.root}/fact").parquet(*map(self.fact_path, own)))
+        if not parts:
             return empty
-        df = self.spark.read.option("basePath", f"{self.root}/fact").parquet(
-            *[self.fact_path(n) for n in s.loads]
-        )
+        df = reduce(DataFrame.unionByName, [p.select(*[F.col(n).cast(t).alias(n) for n, t in FACT_COLUMNS], "load") for p in parts])
         live = F.col("load").isin(s.loads)
         for before, dates in s.superseded:
             live = live & ~((F.col("load") < before) & F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
         return df.filter(live).select(*[F.col(n).cast(t).alias(n) for n, t in FACT_COLUMNS])
 
+    def adopt(self, path: str) -> State:
+        """Count an existing Parquet table of facts as a load, where it lies."""
+        state, load = self.reserve_id()
+        state.adopted = {**state.adopted, load: path}
+        return self.commit_append(state, load)
+
     def commit_append(self, state: State, load: int) -> State:
         state.loads = state.loads + [load]
         return self._commit(state)
@@ -215,5 +242,12 @@ class Warehouse:
     def write_quarantine(self, rejects: DataFrame, load: int) -> None:
         rejects.write.mode("errorifexists").parquet(self.quarantine_path(load))
 
-    def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine")
+    def quarantine(self, loads: list[int] | None = None) -> DataFrame:
+        """Rejects of the given loads, by default of all that count in the fact."""
+        if loads is None:
+            state = self.state()
+            loads = [n for n in state.loads if n not in state.adopted and n not in state.rewrites()]
+        schema = "source_file string, line_no bigint, event_pos int, reason string, raw_text string"
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*map(self.quarantine_path, loads))
