@@ -92,12 +92,13 @@ def stream_ingest(
     available_now: bool = True,
     files_per_trigger: int = 100,
     name: str = STREAM_NAME,
+    glob: str = "*.jsonl",
 ) -> StreamingQuery:
     """Start ingesting the delivery files under ``landing_dir`` into the
     warehouse. With ``available_now`` the query processes what has arrived
     and stops; otherwise it keeps running."""
     wh = Warehouse(spark, warehouse_root)
-    lines = read_delivery_stream(spark, landing_dir, base, files_per_trigger)
+    lines = read_delivery_stream(spark, landing_dir, base, files_per_trigger, glob)
     writer = lines.writeStream.foreachBatch(_ingest_batch(wh, name)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
