@@ -13,7 +13,7 @@ from devpulse.llm.mixing import mixed_documents
 from devpulse.llm.near_duplicates import near_duplicate_groups
 from devpulse.llm.quality import judge_quality
 from devpulse.llm.resharding import reshard
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 from devpulse.sources.tables import read_table
 
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 
 #: Bytes of text after which a block is closed; a longer text has its own.
 BLOCK_BYTES = 16 << 20

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 from devpulse.llm.text import WordIds, mix
 
 #: Words at ones are hashed. Any ten words with one change match a mask somewhere; so do most with several.

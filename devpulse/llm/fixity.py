@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 
 #: Bytes of an archive that a leaf covers, and children of a node.
 LEAF, FAN = 1 << 18, 16

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 
 #: The seeded order is cut into this many stretches to find where a part of a pass ends.
 STRETCHES = 4096

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devpulse.llm.components import connected_components
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 from devpulse.llm.text import WordIds, mix, window_hashes
 
 #: At a similarity of 0.8, no band of 40 agrees for one pair in 200,000.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 from devpulse.llm.text import WordIds, covered, window_hashes
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
@@ -130,13 +130,15 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     medians = rows.groupBy("group").agg(F.array(*(F.percentile_approx(f"f_{name}", 0.5) for name in FEATURES)).alias("centre"))
     p = len(FEATURES)
     whiten = F.array(*(F.lit(float(i == j)) for i in range(p) for j in range(p)))
-    estimates = medians.withColumn("whiten", whiten)
+    # Estimates and limits are stored: a row for each group, which Spark can join without moving the documents.
+    estimates = saved(medians.withColumn("whiten", whiten), "quality-estimates")
     for _ in range(PASSES):
         level = F.floor(32 * F.log2(_squared_distance() + 1e-6)).cast("int")
         placed = rows.join(estimates, "group").withColumn("level", level)
         upto = Window.partitionBy("group").orderBy("level")
         counts = placed.groupBy("group", "level").count().withColumn("upto", F.sum("count").over(upto)).withColumn("all", F.sum("count").over(Window.partitionBy("group")))
         limit = counts.where(F.col("upto") >= CORE * F.col("all")).groupBy("group").agg(F.min("level").alias("limit"))
+        limit = saved(limit, "quality-limits")
         estimates = _fit(placed.join(limit, "group").where("level <= limit"))
     return estimates
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from devpulse.llm import blocks
 from devpulse.llm.blocks import DIFFERS, ELSEWHERE, FIRST, Questions
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 from devpulse.llm.text import covered, window_hashes, window_minima
 
 GRAM = 32

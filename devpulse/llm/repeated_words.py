@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from devpulse.llm import blocks
 from devpulse.llm.blocks import ELSEWHERE, Questions
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 from devpulse.llm.text import WordIds, covered, window_hashes
 
 #: Periods with a cover: every difference modulo the period is one of two members.

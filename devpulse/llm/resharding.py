@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from devpulse.llm.storage import saved
+from devpulse.session import stored as saved
 
 #: Blocks that the documents of an old shard are cut into. The plan has a row for each old shard and block.
 BLOCKS = 2048
