@@ -13,7 +13,7 @@ from devpulse.llm.mixing import mixed_documents
 from devpulse.llm.near_duplicates import near_duplicate_groups
 from devpulse.llm.quality import judge_quality
 from devpulse.llm.resharding import reshard
-from devpulse.session import stored as saved
+from devpulse.session import stored
 from devpulse.sources.tables import read_table
 
 
@@ -55,5 +55,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of a dataset folder."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.session import stored as saved
+from devpulse.session import stored
 
 #: Bytes of text after which a block is closed; a longer text has its own.
 BLOCK_BYTES = 16 << 20
@@ -59,7 +59,7 @@ def pack(docs: DataFrame) -> DataFrame:
             yield _packed(held)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return saved(rows.mapInArrow(run, "block long, documents binary"), "packed-documents")
+    return stored(rows.mapInArrow(run, "block long, documents binary"), "packed-documents")
 
 
 def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

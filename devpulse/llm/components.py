@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.session import stored as saved
+from devpulse.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes grow with the logarithm of the graph. Every pass is a table in the
     shared folder; nothing is collected. The component is one of its nodes.
     """
-    edges = saved(edges.where("a <> b").distinct(), "component-edges")
+    edges = stored(edges.where("a <> b").distinct(), "component-edges")
     labels = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("component", F.col("node"))
     step = 0
     while not edges.isEmpty():
@@ -25,12 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.col("a").alias("from"), F.col("b").alias("to")).union(edges.select("b", "a"))
         # Each node also stands among its own neighbours.
         near = ends.union(ends.select("from", F.col("from").alias("to"))).groupBy("from").agg(F.min_by("to", F.struct(order, "to")).alias("to"))
-        moves = saved(near, "component-moves")
+        moves = stored(near, "component-moves")
         a, b = moves.toDF("a", "new_a"), moves.toDF("b", "new_b")
         moved = edges.join(a, "a").join(b, "b").select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        edges = saved(moved.where("a <> b").distinct(), "component-edges")
+        edges = stored(moved.where("a <> b").distinct(), "component-edges")
         renamed = moves.toDF("component", "next")
-        labels = saved(
+        labels = stored(
             labels.join(renamed, "component", "left").select("node", F.coalesce("next", "component").alias("component")), "component-labels"
         )
         step += 1

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.session import stored as saved
+from devpulse.session import stored
 from devpulse.llm.text import WordIds, mix
 
 #: Words at ones are hashed. Any ten words with one change match a mask somewhere; so do most with several.
@@ -72,7 +72,7 @@ def _item_seeds(items: DataFrame) -> DataFrame:
                 )
 
     rows = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text"))
-    return saved(rows.mapInArrow(run, "item_id long, seed long, item_at int, item_words binary"), "item-seeds")
+    return stored(rows.mapInArrow(run, "item_id long, seed long, item_at int, item_words binary"), "item-seeds")
 
 
 def _probes(seeds: np.ndarray) -> list[np.ndarray]:
@@ -115,7 +115,7 @@ def _stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             yield pa.record_batch([pa.array(list(x), t) for x, t in zip(columns, types, strict=True)], names=names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"), F.col("text").cast("binary").alias("text"))
-    return saved(rows.mapInArrow(run, _STRETCHES).withColumn("stretch", F.monotonically_increasing_id()), "seed-hits")
+    return stored(rows.mapInArrow(run, _STRETCHES).withColumn("stretch", F.monotonically_increasing_id()), "seed-hits")
 
 
 def text_digest() -> Column:

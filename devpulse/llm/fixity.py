@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from devpulse.session import stored as saved
+from devpulse.session import stored
 
 #: Bytes of an archive that a leaf covers, and children of a node.
 LEAF, FAN = 1 << 18, 16
@@ -44,7 +44,7 @@ def hash_records(records: DataFrame) -> DataFrame:
     """
     hashed = records.select("archive", "record_id", F.coalesce(F.octet_length("content"), F.lit(0)).cast("long").alias("length"), F.sha2("content", 256).alias("digest"))
     before = Window.partitionBy("archive").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return saved(hashed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))), "record-hashes")
+    return stored(hashed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))), "record-hashes")
 
 
 def _joined(*order: str) -> Column:
@@ -56,10 +56,10 @@ def _joined(*order: str) -> Column:
 def hash_tree(hashes: DataFrame, height: int) -> list[DataFrame]:
     """Levels of ``archive``, ``node`` and ``digest``, leaves first; the last holds the roots."""
     level = hashes.withColumn("node", F.floor(F.col("offset") / LEAF)).groupBy("archive", "node").agg(_joined("offset", "length"))
-    levels = [saved(level, "hash-tree")]
+    levels = [stored(level, "hash-tree")]
     for _ in range(height):
         up = levels[-1].withColumn("child", F.col("node")).withColumn("node", F.floor(F.col("node") / FAN))
-        levels.append(saved(up.groupBy("archive", "node").agg(_joined("child")), "hash-tree"))
+        levels.append(stored(up.groupBy("archive", "node").agg(_joined("child")), "hash-tree"))
     return levels
 
 
@@ -84,7 +84,7 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
             parents = suspects.withColumnRenamed("node", "parent")
             a, b = (x.withColumn("parent", F.floor(F.col("node") / FAN)).join(parents, ["archive", "parent"], "left_semi").drop("parent") for x in (a, b))
         both = a.join(b.withColumnRenamed("digest", "other"), ["archive", "node"], "full")
-        suspects = saved(both.where(~F.col("digest").eqNullSafe(F.col("other"))).select("archive", "node"), "suspect-ranges")
+        suspects = stored(both.where(~F.col("digest").eqNullSafe(F.col("other"))).select("archive", "node"), "suspect-ranges")
     left, right = (x.withColumn("node", F.floor(F.col("offset") / LEAF)).join(suspects, ["archive", "node"], "left_semi") for x in (first, second))
     columns = ["archive", "offset", "record_id", "length", "digest"]
     a = left.select(*columns, F.lit(True).alias("in_first"))

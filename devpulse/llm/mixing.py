@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from devpulse.session import stored as saved
+from devpulse.session import stored
 
 #: The seeded order is cut into this many stretches to find where a part of a pass ends.
 STRETCHES = 4096
@@ -54,7 +54,7 @@ def source_targets(sized: DataFrame, weights: list[float], most_epochs: float) -
         found = fill([int(rows["source_size"][i]) for i in order], [weights[k % len(weights)] for k in range(len(order))], most_epochs)
         yield pd.DataFrame({"source": [rows["source"][i] for i in order], "source_size": [int(rows["source_size"][i]) for i in order], "target": found})
 
-    return saved(sizes.coalesce(1).mapInPandas(run, "source string, source_size long, target double"), "source-targets")
+    return stored(sizes.coalesce(1).mapInPandas(run, "source string, source_size long, target double"), "source-targets")
 
 
 def mix_sources(docs: DataFrame, weights: list[float] | None = None, most_epochs: int = 3, seed: int = 0, carry: list[str] | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most_epochs
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col("doc_id"), text).alias("draw"),
     )
-    sized = saved(sized, "document-sizes")
+    sized = stored(sized, "document-sizes")
     targets = source_targets(sized, weights or [1, 2, 3], most_epochs)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # A target that is a whole number of passes may come out a rounding error below it.
@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most_epochs
     sums = rows.groupBy("source", "part", "stretch").agg(F.sum("size").alias("words"))
     upto = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = sums.withColumn("before", F.sum("words").over(upto) - F.col("words")).where("before + words > part")
-    ends = saved(sums.groupBy("source").agg(F.min("stretch").alias("last"), F.min("before").alias("before")), "part-ends")
+    ends = stored(sums.groupBy("source").agg(F.min("stretch").alias("last"), F.min("before").alias("before")), "part-ends")
     rows = _with(rows, ends)
     inside = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("before") + F.sum("size").over(inside) - F.col("size") / 2

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devpulse.llm.components import connected_components
-from devpulse.session import stored as saved
+from devpulse.session import stored
 from devpulse.llm.text import WordIds, mix, window_hashes
 
 #: At a similarity of 0.8, no band of 40 agrees for one pair in 200,000.
@@ -98,7 +98,7 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
                 names=["document", "n_shingles", "digest", "bands"],
             )
 
-    return saved(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    return stored(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "sketches")
 
 
 def _link(size: int, percent: int):
@@ -149,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     """
     rows = _sketched(docs, size)
     found = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("row").alias("node"), F.min_by("bands", "row").alias("bands"), F.min("n_shingles").alias("n"))
-    nodes = saved(found, "shingle-sets")
+    nodes = stored(found, "shingle-sets")
 
     keys = nodes.select("node", F.explode("bands").alias("key"))
     first = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")

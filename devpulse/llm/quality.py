@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from devpulse.session import stored as saved
+from devpulse.session import stored
 from devpulse.llm.text import WordIds, covered, window_hashes
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
@@ -117,7 +117,7 @@ def _fit(core: DataFrame) -> DataFrame:
     moments = core.groupBy("group").agg(
         F.count("*").alias("n"), F.array(*(F.sum(x) for x in f)).alias("sums"), F.array(*(F.sum(x * y) for x in f for y in f)).alias("products")
     )
-    return saved(moments.mapInPandas(_estimates, "group string, centre array<double>, whiten array<double>"), "quality-estimates")
+    return stored(moments.mapInPandas(_estimates, "group string, centre array<double>, whiten array<double>"), "quality-estimates")
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -131,14 +131,14 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     p = len(FEATURES)
     whiten = F.array(*(F.lit(float(i == j)) for i in range(p) for j in range(p)))
     # Estimates and limits are stored: a row for each group, which Spark can join without moving the documents.
-    estimates = saved(medians.withColumn("whiten", whiten), "quality-estimates")
+    estimates = stored(medians.withColumn("whiten", whiten), "quality-estimates")
     for _ in range(PASSES):
         level = F.floor(32 * F.log2(_squared_distance() + 1e-6)).cast("int")
         placed = rows.join(estimates, "group").withColumn("level", level)
         upto = Window.partitionBy("group").orderBy("level")
         counts = placed.groupBy("group", "level").count().withColumn("upto", F.sum("count").over(upto)).withColumn("all", F.sum("count").over(Window.partitionBy("group")))
         limit = counts.where(F.col("upto") >= CORE * F.col("all")).groupBy("group").agg(F.min("level").alias("limit"))
-        limit = saved(limit, "quality-limits")
+        limit = stored(limit, "quality-limits")
         estimates = _fit(placed.join(limit, "group").where("level <= limit"))
     return estimates
 
@@ -148,7 +148,7 @@ def _group_names(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
     sizes = sizes.withColumn("of_lang", F.sum("n").over(Window.partitionBy("lang")))
     name = F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("lang", "source"))).when(F.col("of_lang") >= LEAST_GROUP, F.to_json(F.struct("lang"))).otherwise("{}")
-    return saved(sizes.select("lang", "source", name.alias("group")), "quality-groups")
+    return stored(sizes.select("lang", "source", name.alias("group")), "quality-groups")
 
 
 def _in_groups(rows: DataFrame, names: DataFrame, how: str = "inner") -> DataFrame:
@@ -175,7 +175,7 @@ def judge_quality(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     found = with_counts(docs, carry)
     light = [c for c in found.columns if c != "document"]
     # With few columns to carry, the counts are made once; else the texts are read again rather than stored.
-    counted = saved(found if carry else found.select(light), "quality-counts")
+    counted = stored(found if carry else found.select(light), "quality-counts")
     passed = _features(counted.where(~_base_failed()))
     names = _group_names(passed)
     estimates = robust_estimates(_in_groups(passed, names).select("group", *(f"f_{n}" for n in FEATURES)))

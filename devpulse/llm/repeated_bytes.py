@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from devpulse.llm import blocks
 from devpulse.llm.blocks import DIFFERS, ELSEWHERE, FIRST, Questions
-from devpulse.session import stored as saved
+from devpulse.session import stored
 from devpulse.llm.text import covered, window_hashes, window_minima
 
 GRAM = 32
@@ -116,14 +116,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     packed = blocks.pack(docs)
     parts = blocks.part_count(docs)
-    first = saved(blocks.answer(blocks.ask(packed, lambda texts: _first_questions(_runs(texts, length)), parts)), "run-answers")
+    first = stored(blocks.answer(blocks.ask(packed, lambda texts: _first_questions(_runs(texts, length)), parts)), "run-answers")
 
     def compare(block: int, ids: list[int | None], texts: list[bytes], answers: dict[tuple[int, int], bytes]) -> pa.Table:
         runs = _runs(texts, length)
         _, undecided = _decide(runs, answers, parts)
         return pa.Table.from_batches([Questions(_windows(texts, runs, undecided, length)[2]).rows(block, WINDOWS, parts)])
 
-    second = saved(blocks.answer(blocks.with_answers(packed, [first], compare, blocks.QUESTIONS)), "window-answers")
+    second = stored(blocks.answer(blocks.with_answers(packed, [first], compare, blocks.QUESTIONS)), "window-answers")
 
     def cut(block: int, ids: list[int | None], texts: list[bytes], answers: dict[tuple[int, int], bytes]) -> pa.Table:
         runs = _runs(texts, length)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from devpulse.llm import blocks
 from devpulse.llm.blocks import ELSEWHERE, Questions
-from devpulse.session import stored as saved
+from devpulse.session import stored
 from devpulse.llm.text import WordIds, covered, window_hashes
 
 #: Periods with a cover: every difference modulo the period is one of two members.
@@ -103,6 +103,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
             rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), _RESULT, strict=True)], schema=_RESULT)
 
-    first = saved(blocks.answer(blocks.ask(packed, anchors, parts)), "anchor-answers")
-    second = saved(blocks.answer(blocks.with_answers(packed, [first], compare, blocks.QUESTIONS)), "window-answers")
+    first = stored(blocks.answer(blocks.ask(packed, anchors, parts)), "anchor-answers")
+    second = stored(blocks.answer(blocks.with_answers(packed, [first], compare, blocks.QUESTIONS)), "window-answers")
     return blocks.with_answers(packed, [first, second], cut, RESULT)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from devpulse.session import stored as saved
+from devpulse.session import stored
 
 #: Blocks that the documents of an old shard are cut into. The plan has a row for each old shard and block.
 BLOCKS = 2048
@@ -107,7 +107,7 @@ def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[s
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.xxhash64("doc_id", text).alias("place"),
     ).withColumn("block", F.pmod("place", F.lit(BLOCKS)).cast("int"))
-    rows = saved(rows, "sized-documents")
+    rows = stored(rows, "sized-documents")
     sizes = rows.groupBy("old", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
     names = sorted({r.old for r in sizes}, key=lambda x: (x is None, x or ""))
     number = {name: i for i, name in enumerate(names)}
