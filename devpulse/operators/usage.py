@@ -21,6 +21,7 @@ from devpulse.operators.kinds import (
     tokens,
 )
 from devpulse.schema import OCCURRENCE_KEY
+from devpulse.session import stored
 
 
 def _cost(places: int):
@@ -248,29 +249,31 @@ def facet_levels(directory: DataFrame) -> DataFrame:
     return lv.select(F.lit("level").alias("facet"), F.row_number().over(w).cast("int").alias("position"), "value")
 
 
-def _facet_sorted(df: DataFrame, facet: str, column: str) -> DataFrame:
-    vals = df.select(F.col(column).cast("string").alias("value")).filter(F.col("value").isNotNull()).distinct()
-    w = Window.orderBy("value")
-    return vals.select(F.lit(facet).alias("facet"), F.row_number().over(w).cast("int").alias("position"), "value")
+# Facets read from the events, with their columns.
+EVENT_FACETS = {"date": "event_date", "practice": "practice", "model": "model", "user": "user_email"}
 
 
 def filter_options(enriched: DataFrame, directory: DataFrame) -> DataFrame:
-    """Dashboard filter choices as (facet, position, value) rows."""
-    bounds = enriched.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
-    dates = bounds.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("min_date").alias("facet"), F.lit(1).alias("position"), F.date_format("lo", "yyyy-MM-dd").alias("value")),
-                F.struct(F.lit("max_date").alias("facet"), F.lit(1).alias("position"), F.date_format("hi", "yyyy-MM-dd").alias("value")),
-            )
-        )
-    )
-    return (
-        dates.unionByName(_facet_sorted(enriched, "practice", "practice"))
-        .unionByName(facet_levels(directory))
-        .unionByName(_facet_sorted(enriched, "model", "model"))
-        .unionByName(_facet_sorted(enriched, "user", "user_email"))
-    )
+    """Dashboard filter choices as (facet, position, value) rows.
+
+    One pass over the events finds the distinct values of all facets. They are
+    stored in sorted ranges; a value's position is its place in its range plus
+    the sizes of the ranges before, so no task sorts all users.
+    """
+    pairs = [F.struct(F.lit(facet).alias("facet"), F.col(c).cast("string").alias("value")) for facet, c in EVENT_FACETS.items()]
+    found = enriched.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull()).distinct()
+    values = stored(found.repartitionByRange("facet", "value").withColumn("_range", F.spark_partition_id()), "facet-values")
+
+    upto = Window.partitionBy("facet").orderBy("_range")
+    sizes = values.groupBy("facet", "_range").agg(F.count(F.lit(1)).alias("_size"))
+    begins = sizes.select("facet", "_range", (F.sum("_size").over(upto) - F.col("_size")).alias("_begin"))
+    within = F.row_number().over(Window.partitionBy("facet", "_range").orderBy("value"))
+    numbered = values.filter(F.col("facet") != "date").join(begins, ["facet", "_range"])
+    numbered = numbered.select("facet", (F.col("_begin") + within).cast("int").alias("position"), "value")
+
+    bounds = values.filter(F.col("facet") == "date").agg(F.min("value").alias("min_date"), F.max("value").alias("max_date"))
+    ends = [F.struct(F.lit(c).alias("facet"), F.lit(1).alias("position"), F.col(c).alias("value")) for c in bounds.columns]
+    return bounds.select(F.inline(F.array(*ends))).unionByName(numbered).unionByName(facet_levels(directory))
 
 
 def unmatched_users(ev: DataFrame, directory: DataFrame) -> DataFrame:

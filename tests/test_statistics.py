@@ -80,30 +80,27 @@ def test_trend_matches_numpy_polyfit(spark, sf001):
     assert daily.count() > 0
 
 
-def test_linear_series_example(spark):
-    """Five points on a line: slope 20, intercept 100, forecasts 200, 220, 240."""
+def test_falling_line_stops_at_zero(spark):
+    """A perfect fit has no band, gaps between dates don't count, and no forecast is below zero."""
     import datetime as dt
 
-    rows = [(dt.date(2025, 12, d), v) for d, v in zip(range(1, 6), [100, 120, 140, 160, 180])]
-    series = spark.createDataFrame(rows, "event_date date, total_tokens bigint")
-    h = fc.fit_history(series, "total_tokens")
-    summary = fc.fit_summary(h).first()
-    assert summary["slope"] == pytest.approx(20.0) and summary["intercept"] == pytest.approx(100.0)
-    assert summary["s"] == 0.0
+    rows = [(dt.date(2024, 2, d), v) for d, v in [(3, 9), (4, 7), (11, 5), (28, 3)]]
+    h = fc.fit_history(spark.createDataFrame(rows, "event_date date, total_tokens bigint"), "total_tokens")
     f = fc.forecast(fc.fit_summary(h), 3).orderBy("event_date").collect()
-    assert [r["predicted_tokens"] for r in f] == [200.0, 220.0, 240.0]
-    assert [r["lower_bound"] for r in f] == [200.0, 220.0, 240.0]
+    assert [(str(r.event_date), r.predicted_tokens, r.lower_bound, r.upper_bound) for r in f] == [
+        ("2024-02-29", 1.0, 1.0, 1.0), ("2024-03-01", 0.0, 0.0, 0.0), ("2024-03-02", 0.0, 0.0, 0.0)
+    ]
 
 
 def test_single_point_series_is_flat(spark):
     import datetime as dt
 
-    series = spark.createDataFrame([(dt.date(2025, 12, 3), 150)], "event_date date, total_tokens bigint")
+    series = spark.createDataFrame([(dt.date(2024, 2, 3), 41)], "event_date date, total_tokens bigint")
     h = fc.fit_history(series, "total_tokens")
     hist = fc.trend_history(h).first()
-    assert hist["fitted_tokens"] == 150.0 and hist["residual"] == 0.0 and hist["residual_zscore"] is None
-    f = fc.forecast(fc.fit_summary(h), 5).collect()
-    assert len(f) == 5 and {r["predicted_tokens"] for r in f} == {150.0}
+    assert hist["fitted_tokens"] == 41.0 and hist["residual"] == 0.0 and hist["residual_zscore"] is None
+    f = fc.forecast(fc.fit_summary(h), 4).collect()
+    assert len(f) == 4 and {r["predicted_tokens"] for r in f} == {41.0}
 
 
 def test_unknown_target_raises():
