@@ -16,7 +16,7 @@ def _msg(attrs, body="devassist.api_request", **extra):
     return json.dumps(doc)
 
 
-GOOD = {"event.timestamp": "2025-12-03T00:06:00.000Z", "session.id": "s1", "user.email": "a@example.com", "event.name": "api_request", "input_tokens": " 12 ", "output_tokens": "12.0", "cost_usd": "1e-3", "duration_ms": "1e3"}
+GOOD = {"event.timestamp": "2024-05-17T08:21:30.500Z", "session.id": "s1", "user.email": "a@example.com", "event.name": "api_request", "input_tokens": " 12 ", "output_tokens": "12.0", "cost_usd": "1e-3", "duration_ms": "1e3"}
 
 
 def _batch(envelopes):
@@ -31,7 +31,7 @@ def _lines(spark, texts):
 @pytest.fixture
 def dirty(spark):
     # Made-up deliveries for the test: one of each kind of line and envelope.
-    def env(msg, ts=1764720360000):
+    def env(msg, ts=1715934090500):
         return {"id": "1", "timestamp": ts, "message": msg}
 
     return _lines(
@@ -51,7 +51,7 @@ def dirty(spark):
                     env(_msg(GOOD)),
                     env(_msg({**GOOD, "event.timestamp": "not-a-time"})),
                     env(_msg({**GOOD, "event.timestamp": "not-a-time"}), ts=None),
-                    env(_msg({**GOOD, "event.timestamp": "2025-12-03T01:00:00+02:00"})),
+                    env(_msg({**GOOD, "event.timestamp": "2024-03-01T01:30:00+02:00"})),
                     env(_msg({**GOOD, "session.id": ""})),
                     env(_msg([1, 2])),
                     env(""),
@@ -105,10 +105,10 @@ def test_flattened_values(spark, dirty):
     first = rows[0]
     assert first["input_tokens"] == 12 and first["output_tokens"] is None
     assert first["cost_usd"] == pytest.approx(0.001) and first["duration_ms"] is None
-    assert first["resource_practice"] == "P" and first["event_hour"] == 0
+    assert first["resource_practice"] == "P" and first["event_hour"] == 8
     offset = rows[2]
-    assert str(offset["event_timestamp"]) == "2025-12-02 23:00:00"
-    assert str(offset["event_date"]) == "2025-12-02"
+    assert str(offset["event_timestamp"]) == "2024-02-29 23:30:00"
+    assert str(offset["event_date"]) == "2024-02-29"
 
 
 def test_coercion_rules(spark):
