@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from devpulse.session import stored
+
 
 def relative_path(path_col, base: str | None):
     """Strip ``base`` (and the slash after it) from a file URI or path."""
@@ -20,8 +22,8 @@ def _escape(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in s)
 
 
-def read_log_files(spark: SparkSession, path: str, base: str | None = None, glob: str = "*.jsonl") -> DataFrame:
-    """Read every line of the JSONL files under ``path``, blank lines included.
+def read_log_files(spark: SparkSession, path: str | list[str], base: str | None = None, glob: str = "*.jsonl") -> DataFrame:
+    """Read every line of the JSONL files under ``path`` (one or several), blank lines included.
 
     Returns ``source_file`` (path relative to ``base`` when given),
     ``line_no`` (1-based within the file), ``arrived_at`` (file modification
@@ -29,9 +31,9 @@ def read_log_files(spark: SparkSession, path: str, base: str | None = None, glob
 
     Line numbers are exact without sorting the lines: a file split is read
     by one task in order, so ``monotonically_increasing_id`` is consecutive
-    within a split. One small row per split (bounded by the scan's own split
-    list, which the driver already holds) gives each split's first id and its
-    offset within the file; that table is broadcast back to the lines.
+    within a split. One small row per split gives its first id and its offset
+    within the file. These rows are stored, so Spark knows their size when it
+    chooses how to join them to the lines.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -48,7 +50,7 @@ def read_log_files(spark: SparkSession, path: str, base: str | None = None, glob
     blocks = raw.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    lines = raw.join(F.broadcast(blocks), ["_file", "_block"])
+    lines = raw.join(stored(blocks, "file-splits"), ["_file", "_block"])
     return lines.select(
         relative_path(F.col("_file"), base).alias("source_file"),
         (F.col("_id") - F.col("_first") + F.col("_offset") + 1).cast("bigint").alias("line_no"),

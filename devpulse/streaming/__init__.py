@@ -1,7 +1,7 @@
 """Structured Streaming jobs: continuous ingestion of delivery files and a
 daily trend kept current as events arrive."""
 
-from devpulse.streaming.ingest import stream_ingest, read_delivery_stream
+from devpulse.streaming.ingest import arriving_files, stream_ingest
 from devpulse.streaming.trend import stream_daily_trend, TrendTable
 
-__all__ = ["stream_ingest", "read_delivery_stream", "stream_daily_trend", "TrendTable"]
+__all__ = ["stream_ingest", "arriving_files", "stream_daily_trend", "TrendTable"]

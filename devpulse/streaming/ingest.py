@@ -1,7 +1,7 @@
 """Continuous ingestion of newly arriving delivery files.
 
-Each delivery file is read whole (``wholetext``), split into lines with exact
-1-based numbers, and decoded by the same operators as the batch load. Every
+The stream carries the paths of new files only; each micro-batch reads them as
+a batch load does, large files in several tasks, with the same operators. Every
 micro-batch is written by ``foreachBatch`` into a load folder of its own and
 made visible by a warehouse state record that also stores the micro-batch
 id; a micro-batch replayed after a failure finds its id committed and is
@@ -12,57 +12,48 @@ while a redelivered file under a new path is ingested again, as in batch.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.operators import parsing
 from devpulse.schema import COUNTER_NAMES
-from devpulse.sources.jsonl import relative_path
+from devpulse.sources.jsonl import read_log_files
 from devpulse.sources.warehouse import Warehouse
 
 STREAM_NAME = "telemetry"
 
 
-def split_file_lines(files: DataFrame, base: str | None) -> DataFrame:
-    """Whole files (``value``, ``_metadata``) to numbered lines.
-
-    A trailing line break ends the last line rather than starting an empty
-    one, as in line-by-line reading; blank lines keep their numbers.
-    """
-    body = F.regexp_replace(F.col("value"), r"(\r\n|\n|\r)$", "")
-    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r\n|\n|\r"))
-    return files.select(
-        relative_path(F.col("_metadata.file_path"), base).alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp").alias("arrived_at"),
-        F.posexplode(parts).alias("pos", "line_text"),
-    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "arrived_at", "line_text")
-
-
-def read_delivery_stream(
-    spark: SparkSession, landing_dir: str, base: str | None = None, files_per_trigger: int = 100, glob: str = "*.jsonl"
-) -> DataFrame:
-    """Streaming lines of the delivery files under ``landing_dir``, oldest file first."""
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arriving_files(spark: SparkSession, landing_dir: str, files_per_trigger: int = 100, glob: str = "*.jsonl") -> DataFrame:
+    """The ``path`` of each delivery file under ``landing_dir``, oldest first; contents aren't read."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
         .load(landing_dir)
-        .select("value", "_metadata")
+        .select("path")
     )
-    return split_file_lines(files, base)
 
 
-def _ingest_batch(warehouse: Warehouse, name: str):
+def _ingest_batch(warehouse: Warehouse, name: str, base: str | None, glob: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         state = warehouse.state()
         if state.streams.get(name, -1) >= batch_id:
             return
+        # At most files_per_trigger names; a name may hold characters that mean something in a pattern.
+        paths = [re.sub(r"([][{}*?\\])", r"\\\1", row["path"]) for row in batch.collect()]
+        if not paths:
+            return
         state, load_id = warehouse.reserve_id()
-        records = parsing.load_records(batch).persist()
+        records = parsing.load_records(read_log_files(warehouse.spark, paths, base, glob)).persist()
         try:
             warehouse.write_fact(parsing.flatten_events(records), load_id)
             warehouse.write_quarantine(parsing.rejects(records), load_id)
@@ -98,8 +89,8 @@ def stream_ingest(
     warehouse. With ``available_now`` the query processes what has arrived
     and stops; otherwise it keeps running."""
     wh = Warehouse(spark, warehouse_root)
-    lines = read_delivery_stream(spark, landing_dir, base, files_per_trigger, glob)
-    writer = lines.writeStream.foreachBatch(_ingest_batch(wh, name)).option("checkpointLocation", checkpoint_dir)
+    files = arriving_files(spark, landing_dir, files_per_trigger, glob)
+    writer = files.writeStream.foreachBatch(_ingest_batch(wh, name, base, glob)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

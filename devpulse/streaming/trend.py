@@ -72,10 +72,16 @@ class TrendTable:
         if batch_id <= self.latest_batch():
             return
         cur = self.current()
-        merged = updates if cur is None else cur.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
+        rows = updates.withColumn("batch", F.lit(batch_id))
+        if cur is not None:
+            rows = rows.unionByName(cur.withColumn("batch", F.lit(-1)))
+        # One pass over the micro-batch: of each group, the updated row counts.
+        totals = [c for c in updates.columns if c not in KEYS]
+        merged = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*totals), "batch").alias("totals")).select(*KEYS, "totals.*")
         folder = f"{self.root}/data/{batch_id}-{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("errorifexists").text(
+        # An attempt that failed in this step leaves an empty marker, which this one fills.
+        self.spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("append").text(
             f"{self.root}/_commits/batch={batch_id}"
         )
 
