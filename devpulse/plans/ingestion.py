@@ -56,12 +56,12 @@ def load(
 
     Appends the accepted events (or, with ``replace``, makes them the whole
     fact), upserts the directory into the dimension (or replaces it), writes
-    the rejects to the quarantine, appends one audit row and returns it.
-    Nothing becomes visible until the final state record is written, so a
-    failure at any step keeps the previous fact and dimension.
+    the rejects to the quarantine, and returns the load's audit row. Nothing
+    becomes visible until the final state record is written, so a failure at
+    any step keeps the previous fact, dimension and audit log.
     """
     spark = warehouse.spark
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     state, load_id = warehouse.reserve_id()
     # Decoded once, reused by the fact, quarantine and counter passes.
     records = parsing.load_records(lines).persist(StorageLevel.DISK_ONLY)
@@ -76,29 +76,21 @@ def load(
     warehouse.write_dimension(dim, load_id)
     employees = spark.read.parquet(warehouse.dim_path(load_id)).count()
     state.dim_version = load_id
+    finished = dt.datetime.now(dt.timezone.utc)
+    state.run = {
+        "run_id": load_id,
+        "started_at": started.isoformat(),
+        "finished_at": max(started, finished).isoformat(),
+        "telemetry_path": telemetry_path,
+        "employees_path": employees_path,
+        "replace_mode": bool(replace),
+        **{c: int(counters[c]) for c in COUNTER_NAMES},
+        "notes": f"employees_loaded={employees}",
+    }
     if replace:
         warehouse.commit_replace(state, load_id)
     else:
         warehouse.commit_append(state, load_id)
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = spark.createDataFrame(
-        [
-            (
-                load_id,
-                started,
-                max(started, finished),
-                telemetry_path,
-                employees_path,
-                bool(replace),
-                *[int(counters[c]) for c in COUNTER_NAMES],
-                f"employees_loaded={employees}",
-            )
-        ],
-        "run_id bigint, started_at timestamp, finished_at timestamp, telemetry_path string, employees_path string, "
-        "replace_mode boolean, batches_seen bigint, events_seen bigint, events_inserted bigint, bad_batch_json bigint, "
-        "bad_event_json bigint, missing_required bigint, notes string",
-    )
-    warehouse.append_audit(record)
     return warehouse.audit().filter(F.col("run_id") == load_id)
 
 

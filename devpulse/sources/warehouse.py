@@ -5,12 +5,12 @@ Layout under the warehouse root::
     fact/load=<n>/event_date=<d>/part-*.parquet   one folder per load
     dim/version=<n>/part-*.parquet                one folder per dimension version
     quarantine/load=<n>/part-*.parquet            rejects of each load
-    audit/part-*.parquet                          append-only run log
-    _state/version=<n>/part-*.json                table state, newest wins
+    _state/version=<n>/part-*.txt                 table state and run log, newest wins
 
 Loads write into a folder of their own and become visible only when a new
 state record naming them is written, so a failed load or refresh leaves the
-previous fact and dimension untouched, and replacing data never deletes
+previous fact and dimension untouched. The record also holds the load's audit
+row, so a load and its row appear together. Replacing data never deletes
 files: a refresh switches the state to the new load, and a rewrite of some
 dates records which earlier loads no longer count for those dates. Readers
 select the live loads and dates with partition filters, which prune the
@@ -20,9 +20,11 @@ folders without listing their files' contents.
 from __future__ import annotations
 
 import json
+import re
 import time
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ class State:
     streams: dict[str, int] = field(default_factory=dict)
     # Paths of loads that lie outside the warehouse.
     adopted: dict[int, str] = field(default_factory=dict)
+    # Audit row of the load that this state makes visible; not carried over to the next state.
+    run: dict[str, Any] | None = None
 
     def rewrites(self) -> set[int]:
         """Loads that only replace dates of earlier ones."""
@@ -57,6 +61,7 @@ class State:
                 "next_id": self.next_id,
                 "streams": self.streams,
                 "adopted": self.adopted,
+                "run": self.run,
             }
         )
 
@@ -83,23 +88,29 @@ class Warehouse:
     def _state_dir(self) -> str:
         return f"{self.root}/_state"
 
-    def state(self) -> State:
+    def _records(self) -> DataFrame | None:
         try:
-            df = self.spark.read.text(self._state_dir())
+            return self.spark.read.text(self._state_dir())
         except Exception as exc:  # no state written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return State()
+                return None
             raise
-        row = df.select(F.get_json_object("value", "$.version").cast("bigint").alias("v"), "value").orderBy(
-            F.desc("v")
-        ).first()
-        return State.from_json(row["value"]) if row else State()
+
+    def state(self) -> State:
+        """The newest state, found by the names of the records; older ones aren't read."""
+        records = self._records()
+        files = [] if records is None else records.inputFiles()
+        if not files:
+            return State()
+        newest = max(int(re.findall(r"/version=([0-9]+)/", f)[-1]) for f in files)
+        return State.from_json(self.spark.read.text(f"{self._state_dir()}/version={newest}").first()["value"])
 
     def _commit(self, state: State) -> State:
-        """Write the next state record, failing if that version is there already.
-        The test isn't atomic on every file system, so a warehouse has one
-        writer at a time."""
-        state.version += 1
+        """Write the next state record. A warehouse has one writer at a time.
+
+        Versions grow with the clock, so what an attempt left half written is
+        never in the way of the next one."""
+        state.version = max(state.version + 1, time.time_ns() // 1000)
         self.spark.createDataFrame([(state.to_json(),)], "value string").coalesce(1).write.mode(
             "errorifexists"
         ).text(f"{self._state_dir()}/version={state.version}")
@@ -220,21 +231,13 @@ class Warehouse:
         return d.select(*DIRECTORY_FIELDS)
 
     # ----------------------------------------------------- audit, quarantine
-    def audit_path(self) -> str:
-        return f"{self.root}/audit"
-
     def audit(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(ddl(AUDIT_COLUMNS)).parquet(self.audit_path())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.spark.createDataFrame([], ddl(AUDIT_COLUMNS))
-            raise
-
-    def append_audit(self, record: DataFrame) -> None:
-        record.select(*[F.col(n).cast(t).alias(n) for n, t in AUDIT_COLUMNS]).coalesce(1).write.mode("append").parquet(
-            self.audit_path()
-        )
+        """The audit rows of all committed loads."""
+        records = self._records()
+        if records is None:
+            return self.spark.createDataFrame([], ddl(AUDIT_COLUMNS))
+        run = F.from_json(F.get_json_object("value", "$.run"), ddl(AUDIT_COLUMNS))
+        return records.select(run.alias("run")).where("run IS NOT NULL").select("run.*")
 
     def quarantine_path(self, load: int) -> str:
         return f"{self.root}/quarantine/load={load}"

@@ -58,8 +58,9 @@ def test_a_failed_load_can_be_repeated(spark, tmp_path, monkeypatch, step, repla
         m.setattr(warehouse_module.Warehouse, step, fail_after)
         with pytest.raises(OSError):
             ingestion.load(wh, lines, staff, replace=replace)
-    assert wh.fact().count() == 1
+    assert wh.fact().count() == wh.audit().count() == 1
     ingestion.load(wh, lines, staff, replace=replace)
+    assert wh.audit().count() == 2
     assert wh.fact().count() == (1 if replace else 2)
     assert [r.raw_text for r in wh.quarantine().collect()] == ["bad"] * (1 if replace else 2)
 
@@ -70,6 +71,16 @@ def test_a_load_without_accepted_rows_is_readable(spark, tmp_path):
     assert wh.fact().count() == 0
 
 
+def test_a_half_written_state_is_passed_over(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    lines, staff = spark.createDataFrame([("f", 1, GOOD)], LINES), spark.createDataFrame([], STAFF)
+    for loads in range(3):
+        # Made up: what a writer leaves that was lost while it wrote a state record.
+        (tmp_path / f"wh/_state/version={10**17 + loads}/_temporary/0").mkdir(parents=True)
+        assert wh.fact().count() == wh.audit().count() == loads
+        ingestion.load(wh, lines, staff)
+
+
 def test_a_constant_series_has_no_r2(spark):
     series = spark.range(6).select(F.date_add(F.lit("2025-01-01").cast("date"), F.col("id").cast("int")).alias("event_date"), F.lit(0.1).alias("y"))
     assert forecast.fit_summary(forecast.fit_history(series, "y")).select(forecast.r2_col()).first()[0] is None
