@@ -20,12 +20,14 @@ from devpulse.llm.text import WordIds, mix
 
 #: Words at ones are hashed. Any ten words with one change match a mask somewhere; so do most with several.
 MASKS = ("11111", "110111", "1101011")
-#: Share of an item's words that must stand in the document in place, and the fewest words that count as a match.
+SHORTEST = min(map(len, MASKS))
+#: Share of an item's words that must stand in the document in place, and the fewest words that count as a match
+#: (of a shorter item, all).
 AGREE, LEAST = 0.75, 8
 #: Bits of the filter that items' seeds leave for documents. Its size is fixed; more items let more seeds through.
 FILTER_BITS = 1 << 24
 
-#: Words on either side of a hit that take part in its verification.
+#: Words on either side of a hit that are kept for its verification. Of a longer item, AROUND + 1 words in a row are enough.
 AROUND = 64
 
 _STRETCHES = "doc_id long, digest long, begin int, words binary, seeds array<long>, places array<int>"
@@ -37,13 +39,13 @@ def _words(text: bytes, ids: WordIds) -> np.ndarray:
     return ids.of([w.strip(b".,;:!?\"'()[]") for w in text.lower().split()])
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(words: np.ndarray, masks: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of all seeds of a text."""
     hashes, places = [], []
-    for k, mask in enumerate(MASKS):
+    for mask in masks:
         n = len(words) - len(mask) + 1
         if n > 0:
-            value = np.full(n, k + 1, np.uint64)
+            value = np.full(n, int(mask, 2), np.uint64)
             for i, one in enumerate(mask):
                 if one == "1":
                     value = mix(value * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n])
@@ -60,7 +62,10 @@ def _item_seeds(items: DataFrame) -> DataFrame:
         for batch in batches:
             for item, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words = _words(text or b"", ids)
-                seeds, places = _seeds(words)
+                if (words == ids[b""]).all():  # nothing but punctuation
+                    continue
+                # An item too short for the masks is hashed whole.
+                seeds, places = _seeds(words, MASKS if len(words) >= SHORTEST else ["1" * len(words)])
                 yield pa.record_batch(
                     [
                         pa.array([item] * len(seeds), pa.int64()),
@@ -90,7 +95,13 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return np.unpackbits(out.view(np.uint8), bitorder="little")
 
 
-def _stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+def _masks(seeds: DataFrame) -> list[str]:
+    """The masks to lay over documents: MASKS, and one for each length of items that are shorter."""
+    n_words = (F.octet_length("item_words") / 8).cast("int").alias("n_words")
+    return [*MASKS, *("1" * row.n_words for row in seeds.select(n_words).where(F.col("n_words") < SHORTEST).distinct().collect())]
+
+
+def _stretches(docs: DataFrame, bits: np.ndarray, masks: list[str]) -> DataFrame:
     """The stretches of documents that hold hits of the filter, with words around them."""
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
@@ -100,7 +111,7 @@ def _stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             rows = []
             for doc_id, digest, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "digest", "text")), strict=True):
                 words = _words(text or b"", ids)
-                seeds, places = _seeds(words)
+                seeds, places = _seeds(words, masks)
                 a, b, c = _probes(seeds)
                 hit = known[a] & known[b] & known[c]
                 seeds, places = seeds[hit], places[hit]
@@ -123,19 +134,30 @@ def text_digest() -> Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def _best_window(agree: np.ndarray) -> tuple[int, int]:
+    """Begin and end of the words in a row, AROUND + 1 at least or else all, that exceed the share AGREE by most words."""
+    size = min(len(agree), AROUND + 1)
+    excess = np.concatenate([[0.0], np.cumsum(agree - AGREE)])
+    lowest = np.minimum.accumulate(excess[: len(excess) - size])
+    end = size + int(np.argmax(excess[size:] - lowest))
+    return int(np.argmin(excess[: end - size + 1])), end
+
+
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay each item over the document where a seed puts it, and count the words that agree."""
+    """Lay each item over the document where seeds put it, and count the words that agree."""
     for batch in batches:
         rows = []
-        columns = ("doc_id", "digest", "item_id", "begin", "words", "item_words", "shift", "at")
-        for doc_id, digest, item, begin, words, item_words, shift, at in zip(*(batch[c].to_pylist() for c in columns), strict=True):
+        columns = ("doc_id", "digest", "item_id", "begin", "words", "item_words", "shift")
+        for doc_id, digest, item, begin, words, item_words, shift in zip(*(batch[c].to_pylist() for c in columns), strict=True):
             there, wanted = np.frombuffer(words, np.uint64), np.frombuffer(item_words, np.uint64)
-            # The part of the item within reach of the seed; words beyond the document's ends don't agree.
-            low, high = max(0, at - shift - AROUND), min(len(wanted), at - shift + AROUND + 1)
-            first, last = max(low, begin - shift), min(high, begin + len(there) - shift)
-            agree = int(np.count_nonzero(there[first + shift - begin : last + shift - begin] == wanted[first:last]))
-            if agree >= LEAST and agree >= AGREE * (high - low):
-                rows.append((doc_id, digest, item, high - low, agree, low + shift))
+            # Words of the item beyond the stretch don't agree.
+            agree = np.zeros(len(wanted), bool)
+            first, last = max(0, begin - shift), min(len(wanted), begin + len(there) - shift)
+            agree[first:last] = there[first + shift - begin : last + shift - begin] == wanted[first:last]
+            low, high = _best_window(agree)
+            n_agree = int(np.count_nonzero(agree[low:high]))
+            if n_agree >= min(LEAST, len(wanted)) and n_agree >= AGREE * (high - low):
+                rows.append((doc_id, digest, item, high - low, n_agree, low + shift))
         out = list(zip(*rows, strict=True)) if rows else [[]] * 6
         types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
         names = ["doc_id", "digest", "item_id", "n_compared", "n_agree", "begin"]
@@ -149,22 +171,21 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     items; other columns are ignored. Words are compared in lower case (ASCII)
     and without punctuation at their ends. An item counts as contained if
     ``AGREE`` of its words, and ``LEAST`` at least, stand in the document in
-    place; of an item longer than that, the ``AROUND`` words on either side of
-    a hit are enough. Null and empty texts contain nothing; without documents
-    or items the result is empty.
+    place; of an item of fewer words, all must. Of an item of more than
+    ``AROUND`` words, any ``AROUND + 1`` or more in a row are enough. Null and
+    empty texts contain nothing; without documents or items the result is empty.
 
     Returns one row for each pair: ``doc_id``, ``digest`` (of the text),
     ``item_id``, ``n_compared`` and ``n_agree`` words, and ``begin``, the word
-    where the item begins (below 0 if its first words are missing). Repeated
+    where the compared ones begin (below 0 if the first are missing). Repeated
     rows give one pair.
     """
     seeds = _item_seeds(items)
-    stretches = _stretches(docs, _filter(seeds))
+    stretches = _stretches(docs, _filter(seeds), _masks(seeds))
     hits = stretches.select("stretch", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select("stretch", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("at"))
     known = seeds.select("item_id", "seed", "item_at").distinct()
-    # Hits of an item that agree on where it begins are one candidate for each stretch of verified words.
-    placed = hits.join(known, "seed").withColumn("shift", F.col("at") - F.col("item_at"))
-    candidates = placed.groupBy("stretch", "item_id", "shift", F.floor(F.col("item_at") / AROUND)).agg(F.min("at").alias("at"))
+    # Hits of an item that agree on where it begins are one candidate, verified on all words of the stretch.
+    candidates = hits.join(known, "seed").select("stretch", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     words = seeds.select("item_id", "item_words").distinct()
     rows = candidates.join(words, "item_id").join(stretches.select("stretch", "doc_id", "digest", "begin", "words"), "stretch")
     best = F.max_by(F.struct("n_compared", "n_agree", "begin"), F.struct("n_agree", -F.col("begin"))).alias("best")
