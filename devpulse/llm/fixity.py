@@ -1,7 +1,8 @@
 """Checking replicas of web archives against each other with hash trees.
 
-Every record is hashed where it is stored. Records within a range of offsets
-make a leaf, sixteen neighbouring ranges the next node, up to one root for each
+Every record is hashed where it is stored. Records are dealt to leaves by their
+ids, so one that is lost or changes length doesn't disturb the leaves of those
+stored behind it. Sixteen leaves make the next node, up to one root for each
 archive. Replicas compare roots first and go down only where they differ, so
 sound archives cost one comparison and damage is found by its branch.
 """
@@ -14,7 +15,7 @@ from pyspark.sql.window import Window
 
 from devpulse.session import stored
 
-#: Bytes of an archive that a leaf covers, and children of a node.
+#: Bytes of the largest archive that a leaf covers on average, at most, and children of a node.
 LEAF, FAN = 1 << 18, 16
 
 
@@ -53,25 +54,36 @@ def _joined(*order: str) -> Column:
     return F.sha2(F.array_join(F.transform(parts, lambda x: F.concat_ws(":", *(x[c].cast("string") for c in order), x["digest"])), ","), 256).alias("digest")
 
 
+def _with_leaf(hashes: DataFrame, height: int) -> DataFrame:
+    return hashes.withColumn("node", F.pmod(F.xxhash64("record_id"), F.lit(FAN**height)))
+
+
 def hash_tree(hashes: DataFrame, height: int) -> list[DataFrame]:
     """Levels of ``archive``, ``node`` and ``digest``, leaves first; the last holds the roots."""
-    level = hashes.withColumn("node", F.floor(F.col("offset") / LEAF)).groupBy("archive", "node").agg(_joined("offset", "length"))
-    levels = [stored(level, "hash-tree")]
+    levels = [stored(_with_leaf(hashes, height).groupBy("archive", "node").agg(_joined("record_id")), "hash-tree")]
     for _ in range(height):
         up = levels[-1].withColumn("child", F.col("node")).withColumn("node", F.floor(F.col("node") / FAN))
         levels.append(stored(up.groupBy("archive", "node").agg(_joined("child")), "hash-tree"))
     return levels
 
 
+def _numbered(records: DataFrame, *same: str) -> DataFrame:
+    """Number the records of each replica that are equal in some columns, in the order in which they are stored."""
+    return records.withColumn("nth", F.row_number().over(Window.partitionBy("archive", *same, "replica").orderBy("offset", "digest")))
+
+
 def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     """Locate the records in which two replicas differ.
 
-    Both take the columns that ``hash_records`` returns. Repeated records are
-    told apart by their offsets; a null content differs from any other. Equal
-    or empty replicas give an empty result.
+    Both take the columns that ``hash_records`` returns. Records are matched by
+    their ids, wherever they are stored: one that only moved is sound. Of
+    records that repeat an id, equal ones are matched first and the others in
+    order. A null content differs from any other. Equal or empty replicas give
+    an empty result.
 
-    Returns ``archive``, ``offset``, ``record_id`` and ``damage``: ``changed``,
-    or ``missing`` from the first or second replica.
+    Returns ``archive``, ``offset`` (in the first replica that has the record),
+    ``record_id`` and ``damage``: ``changed``, or ``missing`` from the first or
+    second replica.
     """
     height, longest = 0, first.unionByName(second).agg(F.max("offset")).first()[0] or 0
     while longest // LEAF // FAN**height:
@@ -84,14 +96,11 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
             parents = suspects.withColumnRenamed("node", "parent")
             a, b = (x.withColumn("parent", F.floor(F.col("node") / FAN)).join(parents, ["archive", "parent"], "left_semi").drop("parent") for x in (a, b))
         both = a.join(b.withColumnRenamed("digest", "other"), ["archive", "node"], "full")
-        suspects = stored(both.where(~F.col("digest").eqNullSafe(F.col("other"))).select("archive", "node"), "suspect-ranges")
-    left, right = (x.withColumn("node", F.floor(F.col("offset") / LEAF)).join(suspects, ["archive", "node"], "left_semi") for x in (first, second))
-    columns = ["archive", "offset", "record_id", "length", "digest"]
-    a = left.select(*columns, F.lit(True).alias("in_first"))
-    b = right.select(*(F.col(c).alias(f"other_{c}") for c in columns), F.lit(True).alias("in_second"))
-    # An empty record shares its offset with the next one, so the length tells which is meant.
-    same_kind = (F.col("length") == 0) == (F.col("other_length") == 0)
-    pairs = a.join(b, (F.col("archive") == F.col("other_archive")) & (F.col("offset") == F.col("other_offset")) & same_kind, "full")
-    damage = F.when(F.col("in_first").isNull(), "missing from first").when(F.col("in_second").isNull(), "missing from second").otherwise("changed")
-    differs = F.col("in_first").isNull() | F.col("in_second").isNull() | ~F.col("digest").eqNullSafe(F.col("other_digest"))
-    return pairs.where(differs).select(*(F.coalesce(c, f"other_{c}").alias(c) for c in columns[:3]), damage.alias("damage"))
+        suspects = stored(both.where(~F.col("digest").eqNullSafe(F.col("other"))).select("archive", "node"), "suspect-leaves")
+    left, right = (_with_leaf(x, height).join(suspects, ["archive", "node"], "left_semi").withColumn("replica", F.lit(i)) for i, x in enumerate((first, second), 1))
+    same = ["archive", "record_id", "digest", "nth"]
+    alone = _numbered(left.unionByName(right), "record_id", "digest").groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min("replica").alias("replica"), F.min("offset").alias("offset"))
+    pairs = _numbered(alone.where("n = 1").drop("nth"), "record_id").groupBy("archive", "record_id", "nth")
+    found = pairs.agg(F.min_by("offset", "replica").alias("offset"), F.count(F.lit(1)).alias("n"), F.min("replica").alias("replica"))
+    damage = F.when(F.col("n") == 2, "changed").when(F.col("replica") == 1, "missing from second").otherwise("missing from first")
+    return found.select("archive", "offset", "record_id", damage.alias("damage"))

@@ -47,3 +47,20 @@ def test_audit_finds_exactly_the_damage(spark):
     got = {r.record_id: r.damage for r in audit_replicas(sound, damaged).collect()}
     assert got == {7: "changed", 300: "changed", 599: "changed"} | dict.fromkeys(lost, "missing from second")
     assert audit_replicas(sound.limit(0), sound.limit(0)).count() == 0
+
+
+def test_audit_is_not_misled_by_moved_records(spark):
+    rows = [(i, f"http://a/{i}", "x" * (i * 37 % 9000)) for i in range(600)]
+    # The same id twice with other contents, and three times with the same.
+    rows += [(50, "http://a/b", "y" * 700), (60, "http://a/60", "x" * 2220), (60, "http://a/60", "x" * 2220)]
+    records = warc_records(spark.createDataFrame(rows, "page_id long, url string, html string"), archives=2)
+    # Made up for the test: amid the archives some records are lost, one of a repeated id too, and some are cut short.
+    cut = F.when(F.col("record_id").isin(20, 333), F.expr("substring(content, 1, 60)")).otherwise(F.col("content"))
+    replica = records.where("record_id not in (10, 11, 300) and not (record_id = 50 and content like '%yyy%')").withColumn("content", cut)
+    sound, damaged = hash_records(records), hash_records(replica)
+    lost, changed = [10, 11, 50, 300], [20, 333]
+    for first, second, side in ((sound, damaged, "second"), (damaged, sound, "first")):
+        got = sorted((r.record_id, r.damage) for r in audit_replicas(first, second).collect())
+        assert got == sorted([*((i, f"missing from {side}") for i in lost), *((i, "changed") for i in changed)])
+    once = hash_records(records.where("record_id <> 60").unionByName(records.where("record_id = 60").limit(1)))
+    assert [(r.record_id, r.damage) for r in audit_replicas(sound, once).collect()] == [(60, "missing from second")] * 2
