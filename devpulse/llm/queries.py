@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.llm.decontamination import benchmark_overlaps
+from devpulse.llm.lexical_search import best_documents
 from devpulse.llm.mixing import mix_sources
 from devpulse.llm.near_duplicates import near_duplicate_groups
 from devpulse.llm.quality import judge_quality
@@ -13,6 +16,8 @@ from devpulse.llm.repeated_bytes import remove_repeated_bytes
 from devpulse.llm.repeated_words import remove_repeated_passages
 from devpulse.llm.resharding import reshard
 from devpulse.llm.secret_scan import KINDS, scan_secrets
+from devpulse.llm.token_alignment import align_tokens
+from devpulse.llm.vector_links import linked_vectors
 from devpulse.sources.tables import read_table
 
 
@@ -74,3 +79,21 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """What is left of each document without 35-word passages that the corpus repeats."""
     out = remove_repeated_passages(read_table(spark, tables_dir, "documents"), length=35)
     return out.withColumn("kept_sha256", F.sha2(F.col("kept").cast("binary"), 256)).drop("kept")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's group of similar vectors with its label, and whether it is the one to keep."""
+    groups = linked_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)
+    return groups.select("vector.vec_id", "n_links", "component_id", "kept")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in each document; ``TOKENIZER_DIR`` names their folder."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model")
+    return align_tokens(read_table(spark, tables_dir, "documents"), *files, carry=["doc_id"]).select("document.doc_id", "*").drop("document")
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
