@@ -39,6 +39,8 @@ from devpulse.schema import FACT_COLUMNS
 
 BLANK, BATCH, BAD_BATCH = "blank", "batch", "bad_batch_json"
 INSERTED, BAD_EVENT, MISSING = "inserted", "bad_event_json", "missing_required"
+#: The load counter that counts the stored rows of each status.
+COUNTED_AS = {INSERTED: "events_inserted", BAD_BATCH: "bad_batch_json", BAD_EVENT: "bad_event_json", MISSING: "missing_required"}
 
 # Attribute keys copied as text, with their fact column names.
 TEXT_ATTRIBUTES = {
@@ -94,17 +96,17 @@ def _key(obj: str, key: str) -> str:
 def _parsed_object(text: str) -> Column:
     """The value of column ``text`` if it is one JSON object and nothing else.
 
-    The parser stops after the first value it meets, so the text is parsed as
-    the only element of an array: more text after it either breaks the array
-    or adds elements.
+    The parser stops after the first value it meets. So the text is parsed as
+    the first element of an array that ends with a hash of the text: only if the
+    text is one whole value does the hash come second. :func:`_only` tests that.
     """
     t = F.col(text)
     opens = (F.substring(t, 1, 1) == "{") | (F.regexp_extract(t, r"^\s*(\S)", 1) == "{")
-    return F.when(opens, F.try_parse_json(F.concat(F.lit('{"only":['), t, F.lit("]}"))))
+    return F.when(opens, F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), F.xxhash64(t).cast("string"), F.lit("]"))))
 
 
-def _only(wrapped: str) -> Column:
-    return F.when(_get(F.col(wrapped), "$.only[1]", "variant").isNull(), _get(F.col(wrapped), "$.only[0]", "variant"))
+def _only(wrapped: str, text: str) -> Column:
+    return F.when(_get(F.col(wrapped), "$[1]", "bigint") == F.xxhash64(text), _get(F.col(wrapped), "$[0]", "variant"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     kept for bad lines only, since every envelope of a line repeats it.
     """
     raw = lines.select("source_file", "line_no", "line_text", _parsed_object("line_text").alias("_raw"))
-    batch = raw.select("source_file", "line_no", "line_text", _only("_raw").alias("_batch"))
+    batch = raw.select("source_file", "line_no", "line_text", _only("_raw", "line_text").alias("_batch"))
     status = (
         F.when(F.col("line_text").isNull() | is_blank(F.col("line_text")), BLANK)
         .when(F.col("_batch").isNotNull(), BATCH)
@@ -216,7 +218,7 @@ def decode_envelopes(env: DataFrame) -> DataFrame:
     parse and the time resolution run once per envelope.
     """
     raw = env.withColumn("_raw", F.when(F.col("message_is_string"), _parsed_object("message")))
-    parsed = raw.withColumn("_p", _only("_raw")).drop("_raw")
+    parsed = raw.withColumn("_p", _only("_raw", "message")).drop("_raw")
     pv = F.col("_p")
     ts_v = _get(pv, _key("attributes", "event.timestamp"), "variant")
     fields = parsed.select(
@@ -323,8 +325,16 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rejects(lines: DataFrame) -> DataFrame:
-    return rejects(load_records(lines))
+def rows_to_store(records: DataFrame) -> DataFrame:
+    """Accepted events and rejects as one table: the fact columns, ``raw_text``
+    of rejects, and ``status``, which is the reason of a reject. A rejected line
+    has no event position, and rejects have no event date."""
+    bad_line = F.col("line_status") == BAD_BATCH
+    rows = records.withColumn("status", F.when(bad_line, BAD_BATCH).otherwise(F.col("status"))).filter(F.col("status").isNotNull())
+    accepted = F.col("status") == INSERTED
+    text = F.when(bad_line, F.col("line_text")).when(~accepted, F.col("message"))
+    stored = rows.select(*flatten_columns(), text.alias("raw_text"), "status")
+    return stored.withColumn("event_date", F.when(accepted, F.col("event_date")))
 
 
 def counter_columns() -> list[Column]:

@@ -354,9 +354,20 @@ def duplicate_event_report(ev: DataFrame) -> DataFrame:
 
 def deduplicate_events(ev: DataFrame) -> DataFrame:
     """One row per (source_file, batch_line, event_pos); copies are equal in
-    every column, so any one is kept. Copies collapse map-side before the
-    shuffle. Idempotent."""
-    return ev.dropDuplicates(OCCURRENCE_KEY)
+    every column, so any one is kept. Idempotent."""
+    copy = F.row_number().over(Window.partitionBy(*OCCURRENCE_KEY).orderBy(F.lit(0)))
+    return ev.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
+def rewrite_dates_with_copies(ev: DataFrame, path: str) -> DataFrame:
+    """The events with each occurrence once. Dates that hold copies are written
+    to a new table at ``path``, by date; the others are read from where they are."""
+    copied = ev.groupBy(*OCCURRENCE_KEY).agg(F.count("*").alias("n"), F.min("event_date").alias("event_date")).where("n > 1")
+    dates = stored(copied.select("event_date").distinct(), "dates-with-copies")
+    affected = deduplicate_events(ev.join(dates, "event_date", "left_semi"))
+    affected.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    rewritten = ev.sparkSession.read.schema(ev.schema).parquet(path)
+    return ev.join(dates, "event_date", "left_anti").unionByName(rewritten).select(*ev.columns)
 
 
 def model_error_summary(ev: DataFrame) -> DataFrame:

@@ -5,14 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.operators import directory as dim_ops
 from devpulse.operators import packing, parsing
 from devpulse.plans.inputs import Inputs
-from devpulse.schema import COUNTER_NAMES
+from devpulse.schema import COUNTER_NAMES, LINES_SCHEMA
 from devpulse.session import scratch_path, warehouse_root
 from devpulse.sources.warehouse import Warehouse
 
@@ -37,7 +36,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the delivery in append mode and return what that load put into quarantine."""
     wh = Warehouse(spark, warehouse_root(spark))
     run_id = _load_job(spark, tables_dir, replace=False, warehouse=wh).first()["run_id"]
-    return wh.quarantine([run_id])
+    return wh.quarantine(run_id)
 
 
 def ingest_counters_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,43 +54,32 @@ def load(
     """Load one delivery and the directory exports into the warehouse.
 
     Appends the accepted events (or, with ``replace``, makes them the whole
-    fact), upserts the directory into the dimension (or replaces it), writes
-    the rejects to the quarantine, and returns the load's audit row. Nothing
-    becomes visible until the final state record is written, so a failure at
+    fact), upserts the directory into the dimension (or replaces it), keeps
+    the rejects in quarantine, and returns the load's audit row. A failure at
     any step keeps the previous fact, dimension and audit log.
     """
-    spark = warehouse.spark
     started = dt.datetime.now(dt.timezone.utc)
-    state, load_id = warehouse.reserve_id()
-    # Decoded once, reused by the fact, quarantine and counter passes.
-    records = parsing.load_records(lines).persist(StorageLevel.DISK_ONLY)
-    try:
-        warehouse.write_fact(parsing.flatten_events(records), load_id)
-        warehouse.write_quarantine(parsing.rejects(records), load_id)
-        counters = parsing.load_counters(records).first().asDict()
-    finally:
-        records.unpersist()
-    current = None if replace else warehouse.dimension_with_precedence(state)
-    dim = dim_ops.upsert_directory(dim_ops.clean_directory(directory_rows), current)
-    warehouse.write_dimension(dim, load_id)
-    employees = spark.read.parquet(warehouse.dim_path(load_id)).count()
-    state.dim_version = load_id
-    finished = dt.datetime.now(dt.timezone.utc)
-    state.run = {
-        "run_id": load_id,
-        "started_at": started.isoformat(),
-        "finished_at": max(started, finished).isoformat(),
+    run = warehouse.next_run(warehouse.latest())
+    counters = warehouse.write_delivery(lines, run)
+    employees = warehouse.write_directory(dim_ops.clean_directory(directory_rows), run, replace)
+    row = {
+        "run_id": run,
+        "started_at": started,
+        "finished_at": max(started, dt.datetime.now(dt.timezone.utc)),
         "telemetry_path": telemetry_path,
         "employees_path": employees_path,
-        "replace_mode": bool(replace),
-        **{c: int(counters[c]) for c in COUNTER_NAMES},
+        "replace_mode": replace,
+        **counters,
         "notes": f"employees_loaded={employees}",
     }
-    if replace:
-        warehouse.commit_replace(state, load_id)
-    else:
-        warehouse.commit_append(state, load_id)
-    return warehouse.audit().filter(F.col("run_id") == load_id)
+    warehouse.finish(row)
+    return warehouse.audit().filter(F.col("run_id") == run)
+
+
+def load_directory(warehouse: Warehouse, directory_rows: DataFrame) -> DataFrame:
+    """Upsert directory exports alone, as a load without telemetry; returns the current dimension."""
+    load(warehouse, warehouse.spark.createDataFrame([], LINES_SCHEMA), directory_rows)
+    return warehouse.dimension()
 
 
 def counters_of(audit_rows: DataFrame) -> DataFrame:

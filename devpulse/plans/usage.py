@@ -8,8 +8,9 @@ from devpulse.operators import directory as dim_ops
 from devpulse.operators import enrich as enrich_ops
 from devpulse.operators import usage as ops
 from devpulse import sources
+from devpulse.plans.ingestion import load_directory
 from devpulse.plans.inputs import Inputs
-from devpulse.session import warehouse_root
+from devpulse.session import scratch_path, warehouse_root
 from devpulse.sources.warehouse import Warehouse
 
 
@@ -19,11 +20,9 @@ def load_staff_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_staff_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every export into a new dimension version of the configured
-    warehouse and return the current dimension (the latest row per email)."""
-    wh = Warehouse(spark, warehouse_root(spark))
-    wh.upsert_dimension(dim_ops.clean_directory(sources.staff_directory(spark, tables_dir)))
-    return wh.dimension()
+    """Upsert every export into the dimension of the configured warehouse and
+    return the current dimension (the latest row per email)."""
+    return load_directory(Warehouse(spark, warehouse_root(spark)), sources.staff_directory(spark, tables_dir))
 
 
 def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,13 +107,8 @@ def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the loaded fact as part of the configured warehouse, rewrite only
-    the dates holding copies, and return the live fact."""
-    Inputs(spark, tables_dir)
-    wh = Warehouse(spark, warehouse_root(spark))
-    wh.adopt(f"{tables_dir.rstrip('/')}/usage_events.parquet")
-    wh.deduplicate()
-    return wh.fact()
+    """The fact with each occurrence once; only the dates that hold copies are written anew."""
+    return ops.rewrite_dates_with_copies(Inputs(spark, tables_dir).events(), scratch_path(spark, "rewritten-dates"))
 
 
 def model_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,82 +1,37 @@
-"""The warehouse: event fact, employee dimension, audit log and quarantine.
+"""The warehouse: loaded events, rejects, employee dimension and audit log, as plain Parquet tables.
 
-Layout under the warehouse root::
+::
 
-    fact/load=<n>/event_date=<d>/part-*.parquet   one folder per load
-    dim/version=<n>/part-*.parquet                one folder per dimension version
-    quarantine/load=<n>/part-*.parquet            rejects of each load
-    _state/version=<n>/part-*.txt                 table state and run log, newest wins
+    records/load=<run>/status=<status>/event_date=<d>/   accepted events and rejects
+    directory/load=<run>/                                the whole dimension after the load
+    audit/                                               one row for each finished load
 
-Loads write into a folder of their own and become visible only when a new
-state record naming them is written, so a failed load or refresh leaves the
-previous fact and dimension untouched. The record also holds the load's audit
-row, so a load and its row appear together. Replacing data never deletes
-files: a refresh switches the state to the new load, and a rewrite of some
-dates records which earlier loads no longer count for those dates. Readers
-select the live loads and dates with partition filters, which prune the
-folders without listing their files' contents.
+A load writes its folders first and its audit row last, and readers count only
+loads that have one. So a load that fails leaves everything as it was, and a
+load that replaces the data deletes nothing: earlier loads stop counting once
+its row stands. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import time
-from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.schema import AUDIT_COLUMNS, DIRECTORY_FIELDS, FACT_COLUMNS, ddl
+from devpulse.operators import parsing
+from devpulse.operators.directory import upsert_directory
+from devpulse.operators.parsing import INSERTED
+from devpulse.schema import AUDIT_COLUMNS, COUNTER_NAMES, DIRECTORY_FIELDS, FACT_COLUMNS, ddl
 
-
-@dataclass
-class State:
-    version: int = 0
-    loads: list[int] = field(default_factory=list)
-    # (before_load, dates): loads numbered below before_load no longer count on these dates.
-    superseded: list[tuple[int, list[str]]] = field(default_factory=list)
-    dim_version: int | None = None
-    next_id: int = 1
-    # Last committed micro-batch id per stream name.
-    streams: dict[str, int] = field(default_factory=dict)
-    # Paths of loads that lie outside the warehouse.
-    adopted: dict[int, str] = field(default_factory=dict)
-    # Audit row of the load that this state makes visible; not carried over to the next state.
-    run: dict[str, Any] | None = None
-
-    def rewrites(self) -> set[int]:
-        """Loads that only replace dates of earlier ones."""
-        return {load for load, _ in self.superseded}
-
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "version": self.version,
-                "loads": self.loads,
-                "superseded": [[b, d] for b, d in self.superseded],
-                "dim_version": self.dim_version,
-                "next_id": self.next_id,
-                "streams": self.streams,
-                "adopted": self.adopted,
-                "run": self.run,
-            }
-        )
-
-    @classmethod
-    def from_json(cls, text: str) -> "State":
-        d = json.loads(text)
-        return cls(
-            version=d["version"],
-            loads=list(d["loads"]),
-            superseded=[(int(b), list(ds)) for b, ds in d["superseded"]],
-            dim_version=d["dim_version"],
-            next_id=d["next_id"],
-            streams={k: int(v) for k, v in d.get("streams", {}).items()},
-            adopted={int(k): v for k, v in d.get("adopted", {}).items()},
-        )
+REJECTS = ["source_file", "line_no", "event_pos", "reason", "raw_text"]
+_RECORDS = f"{ddl(FACT_COLUMNS)}, raw_text string, load bigint, status string"
+_DIRECTORY = ", ".join(f"{c} string" for c in DIRECTORY_FIELDS) + ", exported_at timestamp, row_no bigint, load bigint"
+#: A stream's loads also carry its name and the number of the micro-batch.
+_AUDIT = f"{ddl(AUDIT_COLUMNS)}, stream string, batch_id bigint"
 
 
 class Warehouse:
@@ -84,173 +39,88 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # ------------------------------------------------------------------ state
-    def _state_dir(self) -> str:
-        return f"{self.root}/_state"
-
-    def _records(self) -> DataFrame | None:
+    def _table(self, name: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.text(self._state_dir())
-        except Exception as exc:  # no state written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def state(self) -> State:
-        """The newest state, found by the names of the records; older ones aren't read."""
-        records = self._records()
-        files = [] if records is None else records.inputFiles()
-        if not files:
-            return State()
-        newest = max(int(re.findall(r"/version=([0-9]+)/", f)[-1]) for f in files)
-        return State.from_json(self.spark.read.text(f"{self._state_dir()}/version={newest}").first()["value"])
-
-    def _commit(self, state: State) -> State:
-        """Write the next state record. A warehouse has one writer at a time.
-
-        Versions grow with the clock, so what an attempt left half written is
-        never in the way of the next one."""
-        state.version = max(state.version + 1, time.time_ns() // 1000)
-        self.spark.createDataFrame([(state.to_json(),)], "value string").coalesce(1).write.mode(
-            "errorifexists"
-        ).text(f"{self._state_dir()}/version={state.version}")
-        return state
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def reserve_id(self) -> tuple[State, int]:
-        """The state and a number for a new load or dimension version.
+    def runs(self) -> DataFrame:
+        """The audit rows of all finished loads, with the stream they belong to."""
+        return self._table("audit", _AUDIT)
 
-        Numbers grow with the clock, so an attempt that failed before its
-        commit leaves folders that no later attempt runs into.
+    def audit(self) -> DataFrame:
+        return self.runs().select(*[n for n, _ in AUDIT_COLUMNS])
+
+    def latest(self) -> Row:
+        """``run``: the newest load; ``refresh``: the newest that replaced the data; ``directory``: the newest with a directory."""
+        run = F.col("run_id")
+        return self.runs().agg(
+            F.coalesce(F.max(run), F.lit(0)).alias("run"),
+            F.coalesce(F.max(F.when(F.col("replace_mode"), run)), F.lit(0)).alias("refresh"),
+            F.max(F.when(F.col("notes").startswith("employees_loaded="), run)).alias("directory"),
+        ).first()
+
+    def next_run(self, latest: Row) -> int:
+        """A number for a new load. It grows with the clock, so a failed attempt's folders are in nobody's way."""
+        return max(latest["run"] + 1, time.time_ns() // 1000)
+
+    # ---------------------------------------------------------------- writing
+    def write_delivery(self, lines: DataFrame, run: int) -> dict[str, int]:
+        """Decode delivery lines, store what they hold, and return the load counters.
+
+        The counters are observed while the rows are written. Tasks that ran
+        again because an executor was lost are observed twice; then the stored
+        rows tell, and the lines are counted once more.
         """
-        s = self.state()
-        n = max(s.next_id, time.time_ns() // 1000)
-        s.next_id = n + 1
-        return s, n
-
-    # ------------------------------------------------------------------- fact
-    def fact_path(self, load: int) -> str:
-        return f"{self.root}/fact/load={load}"
-
-    def write_fact(self, rows: DataFrame, load: int) -> None:
+        observed = Observation(f"load-{run}")
+        records = parsing.load_records(lines)
+        rows = parsing.rows_to_store(records.observe(observed, *parsing.counter_columns()))
         # Each date's rows come together, large dates in several tasks, so few files are written.
-        rows.select(*[n for n, _ in FACT_COLUMNS]).hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(
-            self.fact_path(load)
-        )
-
-    def fact(self, state: State | None = None) -> DataFrame:
-        """The live fact rows: committed loads, minus superseded (load, date) pairs."""
-        s = state or self.state()
-        empty = self.spark.createDataFrame([], ddl(FACT_COLUMNS))
-        own = [n for n in s.loads if n not in s.adopted]
-        # The schema is given, since a load may have accepted no row.
-        schema = f"{ddl(FACT_COLUMNS)}, load bigint"
-        parts = [self.spark.read.parquet(s.adopted[n]).withColumn("load", F.lit(n)) for n in s.loads if n in s.adopted]
-        if own:
-            parts.append(self.spark.read.schema(schema).option("basePath", f"{self.root}/fact").parquet(*map(self.fact_path, own)))
-        if not parts:
-            return empty
-        df = reduce(DataFrame.unionByName, [p.select(*[F.col(n).cast(t).alias(n) for n, t in FACT_COLUMNS], "load") for p in parts])
-        live = F.col("load").isin(s.loads)
-        for before, dates in s.superseded:
-            live = live & ~((F.col("load") < before) & F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
-        return df.filter(live).select(*[F.col(n).cast(t).alias(n) for n, t in FACT_COLUMNS])
-
-    def adopt(self, path: str) -> State:
-        """Count an existing Parquet table of facts as a load, where it lies."""
-        state, load = self.reserve_id()
-        state.adopted = {**state.adopted, load: path}
-        return self.commit_append(state, load)
-
-    def commit_append(self, state: State, load: int) -> State:
-        state.loads = state.loads + [load]
-        return self._commit(state)
-
-    def commit_replace(self, state: State, load: int) -> State:
-        state.loads = [load]
-        state.superseded = []
-        return self._commit(state)
-
-    def commit_rewrite(self, state: State, load: int, dates: list[str]) -> State:
-        state.loads = state.loads + [load]
-        state.superseded = state.superseded + [(load, dates)]
-        return self._commit(state)
-
-    def deduplicate(self) -> list[str]:
-        """Compact the live fact so each occurrence (source_file, batch_line,
-        event_pos) appears once, rewriting only the dates that hold copies.
-
-        The rewritten dates are written as a new load and the state marks the
-        earlier loads as no longer counting on those dates. Returns the dates.
-        """
-        from devpulse.operators.usage import deduplicate_events
-        from devpulse.schema import OCCURRENCE_KEY
-
-        state = self.state()
-        fact = self.fact(state)
-        dup_dates = (
-            fact.groupBy(*OCCURRENCE_KEY, "event_date").count().filter(F.col("count") > 1).select("event_date").distinct()
-        )
-        dates = sorted(str(r["event_date"]) for r in dup_dates.collect())
-        if not dates:
-            return []
-        state, load = self.reserve_id()
-        affected = fact.filter(F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
-        self.write_fact(deduplicate_events(affected), load)
-        self.commit_rewrite(state, load, dates)
-        return dates
-
-    # -------------------------------------------------------------- dimension
-    def dim_path(self, version: int) -> str:
-        return f"{self.root}/dim/version={version}"
-
-    def write_dimension(self, dim: DataFrame, version: int) -> None:
-        dim.write.mode("errorifexists").parquet(self.dim_path(version))
-
-    def upsert_dimension(self, cleaned: DataFrame, replace: bool = False) -> int:
-        """Upsert cleaned directory rows into a new dimension version and switch
-        to it only after it is written; returns the version."""
-        from devpulse.operators.directory import upsert_directory
-
-        state, version = self.reserve_id()
-        current = None if replace else self.dimension_with_precedence(state)
-        self.write_dimension(upsert_directory(cleaned, current), version)
-        state.dim_version = version
-        self._commit(state)
-        return version
-
-    def dimension_with_precedence(self, state: State | None = None) -> DataFrame | None:
-        s = state or self.state()
-        if s.dim_version is None:
-            return None
-        return self.spark.read.parquet(self.dim_path(s.dim_version))
-
-    def dimension(self, state: State | None = None) -> DataFrame:
-        d = self.dimension_with_precedence(state)
-        if d is None:
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in DIRECTORY_FIELDS))
-        return d.select(*DIRECTORY_FIELDS)
-
-    # ----------------------------------------------------- audit, quarantine
-    def audit(self) -> DataFrame:
-        """The audit rows of all committed loads."""
-        records = self._records()
-        if records is None:
-            return self.spark.createDataFrame([], ddl(AUDIT_COLUMNS))
-        run = F.from_json(F.get_json_object("value", "$.run"), ddl(AUDIT_COLUMNS))
-        return records.select(run.alias("run")).where("run IS NOT NULL").select("run.*")
-
-    def quarantine_path(self, load: int) -> str:
-        return f"{self.root}/quarantine/load={load}"
-
-    def write_quarantine(self, rejects: DataFrame, load: int) -> None:
-        rejects.write.mode("errorifexists").parquet(self.quarantine_path(load))
-
-    def quarantine(self, loads: list[int] | None = None) -> DataFrame:
-        """Rejects of the given loads, by default of all that count in the fact."""
-        if loads is None:
-            state = self.state()
-            loads = [n for n in state.loads if n not in state.adopted and n not in state.rewrites()]
-        schema = "source_file string, line_no bigint, event_pos int, reason string, raw_text string"
-        if not loads:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*map(self.quarantine_path, loads))
+        rows.hint("rebalance", "status", "event_date").write.partitionBy("status", "event_date").parquet(f"{self.root}/records/load={run}")
+        written = {r["status"]: r["count"] for r in self._table("records", _RECORDS).where(F.col("load") == run).groupBy("status").count().collect()}
+        try:
+            counters = observed.get
+        except Py4JJavaError:  # Spark skips the whole plan of a delivery that it knows to be empty
+            counters = {}
+        if any(counters.get(name) != written.get(status, 0) for status, name in parsing.COUNTED_AS.items()):
+            counters = parsing.load_counters(records).first().asDict()
+        return {name: int(counters[name]) for name in COUNTER_NAMES}
+
+    def write_directory(self, rows: DataFrame, run: int, replace: bool = False) -> int:
+        """Store the dimension with cleaned export rows upserted into it, or made of them alone; returns its size."""
+        upserted = upsert_directory(rows, None if replace else self.directory_rows())
+        upserted.write.parquet(f"{self.root}/directory/load={run}")
+        return self._table("directory", _DIRECTORY).where(F.col("load") == run).count()
+
+    def finish(self, run: dict[str, Any]) -> None:
+        """Append a load's audit row, which makes the load count."""
+        names = [c.split()[0] for c in _AUDIT.split(", ")]
+        self.spark.createDataFrame([tuple(run.get(n) for n in names)], _AUDIT).coalesce(1).write.mode("append").parquet(f"{self.root}/audit")
+
+    # ---------------------------------------------------------------- reading
+    def _records(self) -> DataFrame:
+        refresh = self.latest()["refresh"]
+        counted = self.runs().where(F.col("run_id") >= refresh).select(F.col("run_id").alias("load"))
+        return self._table("records", _RECORDS).where(F.col("load") >= refresh).join(counted, "load", "left_semi")
+
+    def fact(self) -> DataFrame:
+        """The accepted events of all loads since the last one that replaced the data."""
+        return self._records().where(F.col("status") == INSERTED).select(*[n for n, _ in FACT_COLUMNS])
+
+    def quarantine(self, run: int | None = None) -> DataFrame:
+        """The rejects of those loads, or of one."""
+        rows = self._records().where(F.col("status") != INSERTED)
+        rows = rows if run is None else rows.where(F.col("load") == run)
+        return rows.withColumnsRenamed({"batch_line": "line_no", "status": "reason"}).select(*REJECTS)
+
+    def directory_rows(self) -> DataFrame | None:
+        """The current dimension with the export and row that each entry comes from; none before the first load."""
+        run = self.latest()["directory"]
+        return None if run is None else self._table("directory", _DIRECTORY).where(F.col("load") == run).drop("load")
+
+    def dimension(self) -> DataFrame:
+        rows = self.directory_rows()
+        return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in DIRECTORY_FIELDS)) if rows is None else rows.select(*DIRECTORY_FIELDS)

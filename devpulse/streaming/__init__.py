@@ -2,6 +2,6 @@
 daily trend kept current as events arrive."""
 
 from devpulse.streaming.ingest import arriving_files, stream_ingest
-from devpulse.streaming.trend import stream_daily_trend, TrendTable
+from devpulse.streaming.trend import stream_daily_trend, current_trend
 
-__all__ = ["stream_ingest", "arriving_files", "stream_daily_trend", "TrendTable"]
+__all__ = ["stream_ingest", "arriving_files", "stream_daily_trend", "current_trend"]

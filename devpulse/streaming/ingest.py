@@ -2,23 +2,23 @@
 
 The stream carries the paths of new files only; each micro-batch reads them as
 a batch load does, large files in several tasks, with the same operators. Every
-micro-batch is written by ``foreachBatch`` into a load folder of its own and
-made visible by a warehouse state record that also stores the micro-batch
-id; a micro-batch replayed after a failure finds its id committed and is
-skipped, so restarts neither lose nor repeat rows. The file source's
+micro-batch is a load of its own, written by ``foreachBatch``, and counts once
+its audit row stands, which also holds the micro-batch id; a micro-batch
+replayed after a failure finds that row and is skipped, so restarts neither
+lose nor repeat rows. The file source's
 checkpoint remembers which paths were read, so a path is ingested once,
 while a redelivered file under a new path is ingested again, as in batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from devpulse.operators import parsing
 from devpulse.schema import COUNTER_NAMES
 from devpulse.sources.jsonl import read_log_files
 from devpulse.sources.warehouse import Warehouse
@@ -45,31 +45,16 @@ def arriving_files(spark: SparkSession, landing_dir: str, files_per_trigger: int
 
 def _ingest_batch(warehouse: Warehouse, name: str, base: str | None, glob: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        state = warehouse.state()
-        if state.streams.get(name, -1) >= batch_id:
-            return
+        of_batch = (F.col("stream") == name) & (F.col("batch_id") == batch_id)
         # At most files_per_trigger names; a name may hold characters that mean something in a pattern.
         paths = [re.sub(r"([][{}*?\\])", r"\\\1", row["path"]) for row in batch.collect()]
-        if not paths:
+        if not paths or not warehouse.runs().where(of_batch).isEmpty():
             return
-        state, load_id = warehouse.reserve_id()
-        records = parsing.load_records(read_log_files(warehouse.spark, paths, base, glob)).persist()
-        try:
-            warehouse.write_fact(parsing.flatten_events(records), load_id)
-            warehouse.write_quarantine(parsing.rejects(records), load_id)
-            counters = parsing.load_counters(records).select(
-                F.lit(name).alias("stream"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.lit(load_id).cast("bigint").alias("load_id"),
-                *COUNTER_NAMES,
-            )
-            counters.coalesce(1).write.mode("errorifexists").parquet(
-                f"{warehouse.root}/stream_counters/load={load_id}"
-            )
-        finally:
-            records.unpersist()
-        state.streams = {**state.streams, name: batch_id}
-        warehouse.commit_append(state, load_id)
+        started = dt.datetime.now(dt.timezone.utc)
+        load = warehouse.next_run(warehouse.latest())
+        counters = warehouse.write_delivery(read_log_files(warehouse.spark, paths, base, glob), load)
+        row = {"run_id": load, "started_at": started, "finished_at": max(started, dt.datetime.now(dt.timezone.utc)), "replace_mode": False, **counters}
+        warehouse.finish({**row, "stream": name, "batch_id": batch_id})
 
     return run
 
@@ -96,8 +81,6 @@ def stream_ingest(
 
 
 def stream_counters(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    """Load counters of every committed micro-batch."""
-    wh = Warehouse(spark, warehouse_root)
-    loads = wh.state().loads
-    df = spark.read.parquet(f"{warehouse_root}/stream_counters")
-    return df.filter(F.col("load").isin(loads)).drop("load")
+    """Load counters of every finished micro-batch."""
+    runs = Warehouse(spark, warehouse_root).runs().where("stream IS NOT NULL")
+    return runs.select("stream", "batch_id", F.col("run_id").alias("load_id"), *COUNTER_NAMES)

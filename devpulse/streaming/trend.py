@@ -1,18 +1,19 @@
-"""A daily per-practice token trend kept current while events stream in.
+"""A daily token trend kept current while events stream in.
 
 Events are enriched by a stream-static join with the current directory and
-aggregated per (event_date, practice) in update mode with no watermark:
-late rows are never dropped, and the state holds one row per (date,
-practice), which grows with the calendar, not with the events. Each
-micro-batch's updated groups are merged into a versioned result table by
-``foreachBatch``; the micro-batch id is recorded with each version, so a
-replayed micro-batch is skipped and a restart resumes from the checkpoint.
+aggregated by date and group in update mode. By default there is no watermark:
+late rows always count, and the state holds one row for each date and group,
+which grows with the calendar, not with the events. With a watermark, a date's
+state goes once no event that recent can still come, and later ones are dropped.
+
+Each micro-batch appends its updated groups, with full totals, to a plain table
+by ``foreachBatch``; the newest row of a group counts. A micro-batch that runs
+again appends the same totals again, which changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,91 +22,64 @@ from devpulse.functions import round_half_away, sum0
 from devpulse.operators.enrich import enrich_events
 
 KEYS = ["event_date", "group_value"]
+TOTALS = ["input_tokens", "output_tokens", "event_count", "cost_sum"]
+_UPDATES = "event_date date, group_value string, input_tokens bigint, output_tokens bigint, event_count bigint, cost_sum double, batch_id bigint"
+#: Columns of enriched events that the trend may be split by.
+SPLITS = ["practice", "level", "model", "event_name", "terminal_type"]
 
 
-class TrendTable:
-    """Versioned result table. Each merge writes a new folder under
-    ``root/data/`` and then a commit marker ``root/_commits/batch=<id>``
-    naming it; the newest marker wins. A failed attempt leaves only an
-    unreferenced folder, and a replayed batch finds its marker and skips."""
+def append_updates(updates: DataFrame, batch_id: int, root: str) -> None:
+    updates.select(*KEYS, *TOTALS).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(root)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    def _latest(self) -> tuple[int, str | None]:
-        try:
-            df = self.spark.read.text(f"{self.root}/_commits")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return -1, None
+def current_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The trend as of the last finished micro-batch, with cost rounded half away from zero to 4 places."""
+    try:
+        updates = spark.read.schema(_UPDATES).parquet(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        row = df.orderBy(F.desc("batch")).select("batch", "value").first()
-        return (-1, None) if row is None else (int(row["batch"]), row["value"])
-
-    def latest_batch(self) -> int:
-        return self._latest()[0]
-
-    def current(self) -> DataFrame | None:
-        _, folder = self._latest()
-        return None if folder is None else self.spark.read.parquet(folder)
-
-    def result(self) -> DataFrame:
-        """The trend with cost rounded half away from zero to 4 places."""
-        cur = self.current()
-        if cur is None:
-            return self.spark.createDataFrame(
-                [],
-                "event_date date, group_value string, input_tokens bigint, output_tokens bigint, "
-                "total_tokens bigint, event_count bigint, total_cost_usd double",
-            )
-        return cur.select(
-            *KEYS,
-            "input_tokens",
-            "output_tokens",
-            (F.col("input_tokens") + F.col("output_tokens")).cast("bigint").alias("total_tokens"),
-            "event_count",
-            round_half_away("cost_sum", 4).alias("total_cost_usd"),
-        )
-
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.latest_batch():
-            return
-        cur = self.current()
-        rows = updates.withColumn("batch", F.lit(batch_id))
-        if cur is not None:
-            rows = rows.unionByName(cur.withColumn("batch", F.lit(-1)))
-        # One pass over the micro-batch: of each group, the updated row counts.
-        totals = [c for c in updates.columns if c not in KEYS]
-        merged = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*totals), "batch").alias("totals")).select(*KEYS, "totals.*")
-        folder = f"{self.root}/data/{batch_id}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(folder)
-        # An attempt that failed in this step leaves an empty marker, which this one fills.
-        self.spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("append").text(
-            f"{self.root}/_commits/batch={batch_id}"
-        )
-
-
-def trend_updates(events: DataFrame, directory: DataFrame) -> DataFrame:
-    """Streaming aggregate of the enriched events per (event_date, practice)."""
-    en = enrich_events(events, directory)
-    return en.groupBy(F.col("event_date"), F.col("practice").alias("group_value")).agg(
+        updates = spark.createDataFrame([], _UPDATES)
+    newest = updates.groupBy(*KEYS).agg(F.max_by(F.struct(*TOTALS), "batch_id").alias("t")).select(*KEYS, "t.*")
+    total = (F.col("input_tokens") + F.col("output_tokens")).alias("total_tokens")
+    return newest.select(*KEYS, "input_tokens", "output_tokens", total, "event_count", round_half_away("cost_sum", 4).alias("total_cost_usd"))
+
+
+def trend_updates(events: DataFrame, directory: DataFrame, split: str = "practice", watermark: str | None = None) -> DataFrame:
+    """Streaming totals of the enriched events by date and one of ``SPLITS``.
+
+    ``watermark``, such as ``"3 days"``, says how long after the newest event an
+    older one may still come. It lets the state of finished dates go.
+    """
+    if split not in SPLITS:
+        raise ValueError(f"unknown split {split!r}; expected one of {', '.join(SPLITS)}")
+    date = F.col("event_date")
+    if watermark:
+        events = events.withWatermark("event_timestamp", watermark)
+        date = F.window("event_timestamp", "1 day")
+    totals = enrich_events(events, directory).groupBy(date.alias("event_date"), F.col(split).alias("group_value")).agg(
         sum0("input_tokens").cast("bigint").alias("input_tokens"),
         sum0("output_tokens").cast("bigint").alias("output_tokens"),
         F.count(F.lit(1)).alias("event_count"),
         sum0(F.col("cost_usd")).cast("double").alias("cost_sum"),
     )
+    return totals.withColumn("event_date", F.to_date("event_date.start")) if watermark else totals
 
 
 def stream_daily_trend(
-    events: DataFrame, directory: DataFrame, result_root: str, checkpoint_dir: str, available_now: bool = True
+    events: DataFrame,
+    directory: DataFrame,
+    result_root: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    split: str = "practice",
+    watermark: str | None = None,
 ) -> StreamingQuery:
-    """Start the trend query over a streaming events DataFrame."""
-    table = TrendTable(events.sparkSession, result_root)
-    updates = trend_updates(events, directory)
+    """Start the trend query over a streaming events DataFrame; :func:`current_trend` reads its result."""
     writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: table.merge(df, bid))
+        trend_updates(events, directory, split, watermark)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda updates, batch_id: append_updates(updates, batch_id, result_root))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

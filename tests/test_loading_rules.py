@@ -23,6 +23,11 @@ GOOD = '{"logEvents":[{"id":"1","timestamp":1757000000000,"message":"' + MESSAGE
         ('{"owner":"o"}}', "bad_batch_json"),
         ('{"owner":"o"},{"b":1}', "bad_batch_json"),
         ('{"owner":"o"},null', "bad_batch_json"),
+        ('{"a":1}]}', "bad_batch_json"),
+        ('{"a":1}]} trailing words', "bad_batch_json"),
+        ('{"a":1}],"x":[2', "bad_batch_json"),
+        ('{"a":1},', "bad_batch_json"),
+        ('{"a":"]}"}', "batch"),
         ('{"a":1,"a":2}', "batch"),
         (' {"a":1}\t', "batch"),
         ("[1]", "bad_batch_json"),
@@ -34,13 +39,19 @@ def test_a_batch_is_one_object(spark, text, status):
     assert parsing.read_log_lines(spark.createDataFrame([("f", 1, text)], LINES)).first()["line_status"] == status
 
 
+@pytest.mark.parametrize("tail", ["]}", "]} trailing words", '],"x":[2', ",1"])
+def test_a_message_is_one_object(spark, tail):
+    line = GOOD.replace(MESSAGE, MESSAGE + tail.replace('"', r"\""))
+    assert parsing.classify_events(spark.createDataFrame([("f", 1, line)], LINES)).first()["status"] == "bad_event_json"
+
+
 def test_no_filter_parses_below_the_explode(spark):
     plan = parsing.flatten_telemetry(spark.createDataFrame([("f", 1, GOOD)], LINES))._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("Generate posexplode") :]
     assert not any("parse_json" in line for line in below.splitlines() if "Filter" in line)
 
 
-@pytest.mark.parametrize("step", ["write_fact", "write_quarantine", "write_dimension", "_commit"])
+@pytest.mark.parametrize("step", ["write_delivery", "write_directory", "finish"])
 @pytest.mark.parametrize("replace", [False, True])
 def test_a_failed_load_can_be_repeated(spark, tmp_path, monkeypatch, step, replace):
     wh = Warehouse(spark, str(tmp_path / "wh"))
@@ -50,7 +61,7 @@ def test_a_failed_load_can_be_repeated(spark, tmp_path, monkeypatch, step, repla
     real = getattr(warehouse_module.Warehouse, step)
 
     def fail_after(self, *args):
-        if step != "_commit":
+        if step != "finish":
             real(self, *args)
         raise OSError("made up for the test")
 
@@ -71,16 +82,6 @@ def test_a_load_without_accepted_rows_is_readable(spark, tmp_path):
     assert wh.fact().count() == 0
 
 
-def test_a_half_written_state_is_passed_over(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    lines, staff = spark.createDataFrame([("f", 1, GOOD)], LINES), spark.createDataFrame([], STAFF)
-    for loads in range(3):
-        # Made up: what a writer leaves that was lost while it wrote a state record.
-        (tmp_path / f"wh/_state/version={10**17 + loads}/_temporary/0").mkdir(parents=True)
-        assert wh.fact().count() == wh.audit().count() == loads
-        ingestion.load(wh, lines, staff)
-
-
 def test_a_constant_series_has_no_r2(spark):
     series = spark.range(6).select(F.date_add(F.lit("2025-01-01").cast("date"), F.col("id").cast("int")).alias("event_date"), F.lit(0.1).alias("y"))
     assert forecast.fit_summary(forecast.fit_history(series, "y")).select(forecast.r2_col()).first()[0] is None

@@ -1,11 +1,15 @@
 """Load semantics of the warehouse: append, refresh, failure, upsert laws."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from devpulse import sources
 from devpulse.operators import directory as dim_ops
 from devpulse.operators import parsing
+from devpulse.operators.usage import rewrite_dates_with_copies
 from devpulse.plans import ingestion
 from devpulse.sources.warehouse import Warehouse
 
@@ -52,7 +56,7 @@ def test_failed_load_keeps_previous_state(spark, wh, sf0001, monkeypatch):
     def broken(*args, **kwargs):
         raise RuntimeError("simulated failure while writing the dimension")
 
-    monkeypatch.setattr(wh, "write_dimension", broken)
+    monkeypatch.setattr(wh, "write_directory", broken)
     with pytest.raises(RuntimeError):
         ingestion.load(wh, lines, staff, replace=True)
     assert wh.fact().count() == before
@@ -83,6 +87,14 @@ def test_directory_csv_by_header_name(spark, tmp_path):
     rows = dim_ops.clean_directory(df).orderBy("row_no").collect()
     assert [r["email"] for r in rows] == ["a@example.com", "b@example.com"]
     assert rows[0]["full_name"] == "Doe, Ann" and rows[1]["level"] is None and rows[1]["row_no"] == 2
+    # Another export with the columns the other way round, and one of the same name elsewhere.
+    (p.parent / "more").mkdir()
+    (p.parent / "2025-10-01.csv").write_bytes("\ufefflocation,practice,full_name,email,level\r\nPL,Web,Ann,a@example.com,L6\r\n".encode())
+    (p.parent / "more" / "2025-09-01.csv").write_text('location,practice,full_name,email,level\nDE,,"C ""x""\nD",c@example.com,L1\nDE,,E,e@example.com,L1\n')
+    rows = read_directory_csv(spark, str(p.parent / "{*.csv,more/*.csv}")).orderBy("email", "level").collect()
+    assert [(r["email"].strip(), r["location"], r["level"], r["row_no"]) for r in rows] == [
+        ("a@example.com", "PL", "L5", 1), ("a@example.com", "PL", "L6", 1), ("b@example.com", "DE", None, 2), ("c@example.com", "DE", "L1", 1), ("e@example.com", "DE", "L1", 2)
+    ]
     bad = tmp_path / "bad" / "x.csv"
     bad.parent.mkdir()
     bad.write_text("email,level\na@example.com,L1\n")
@@ -105,32 +117,32 @@ def test_date_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(event_name), EqualTo(event_name,api_request)" in plan
 
 
-def test_deduplicate_rewrites_only_dates_with_copies(spark, wh, sf001):
-    from devpulse.operators.usage import deduplicate_events
-    from devpulse.sources import usage_events
-
-    ev = usage_events(spark, sf001)
-    state, load = wh.reserve_id()
-    wh.write_fact(ev, load)
-    wh.commit_append(state, load)
-    dates = wh.deduplicate()
-    assert dates
-    live = wh.fact()
-    expected = deduplicate_events(ev)
-    assert live.count() == expected.count()
-    from collections import Counter
+def test_deduplicate_rewrites_only_dates_with_copies(spark, tables, tmp_path):
+    """Made-up events: on the first date one stands twice, on the second one shares only its id with another."""
+    days = [dt.datetime(2025, 9, 1, 1), dt.datetime(2025, 9, 2, 1)]
+    events = [(0, 1, 0), (0, 1, 0), (0, 2, 0), (1, 1, 1), (1, 2, 1)]
+    folder = tables([{"event_id": str(d), "event_timestamp": days[d], "batch_line": line, "event_pos": pos} for d, line, pos in events])
+    rewritten = rewrite_dates_with_copies(spark.read.parquet(f"{folder}/usage_events.parquet"), str(tmp_path / "out"))
+    assert sorted((int(r.event_id), r.batch_line, r.event_pos) for r in rewritten.collect()) == sorted(set(events))
+    assert [f.name for f in (tmp_path / "out").iterdir() if f.is_dir()] == ["event_date=2025-09-01"]
+    assert rewrite_dates_with_copies(rewritten, str(tmp_path / "again")).count() == 4
+    assert not [f for f in (tmp_path / "again").iterdir() if f.is_dir()]
 
-    assert Counter(map(tuple, live.collect())) == Counter(map(tuple, expected.collect()))
-    assert wh.deduplicate() == []
-    assert wh.state().superseded[-1][1] == dates
 
+def test_directory_upserts_keep_the_dimension(spark, wh, sf001):
+    staff = sources.staff_directory(spark, sf001)
+    first = ingestion.load_directory(wh, staff)
+    again = ingestion.load_directory(wh, staff)
+    expected = dim_ops.current_directory(staff)
+    for dim in (first, again):
+        assert dim.exceptAll(expected).count() == 0 and expected.exceptAll(dim).count() == 0
+    assert wh.fact().count() == 0 and wh.audit().count() == 2
 
-def test_upsert_dimension_versions(spark, wh, sf001):
-    from devpulse import sources
 
-    cleaned = dim_ops.clean_directory(sources.staff_directory(spark, sf001))
-    v1 = wh.upsert_dimension(cleaned)
-    first = wh.dimension()
-    v2 = wh.upsert_dimension(cleaned)
-    assert v2 > v1
-    assert wh.dimension().exceptAll(first).count() == 0 and first.exceptAll(wh.dimension()).count() == 0
+def test_counters_observed_twice_are_counted_again(spark, wh, sf0001, monkeypatch):
+    """As if tasks had run again after an executor was lost."""
+    lines, staff = _inputs(spark, sf0001)
+    expected = parsing.load_counters(parsing.load_records(lines)).first().asDict()
+    monkeypatch.setattr(Observation, "get", property(lambda self: {name: 2 * n for name, n in expected.items()}))
+    row = ingestion.load(wh, lines, staff).first()
+    assert {name: row[name] for name in expected} == expected
