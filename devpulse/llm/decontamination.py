@@ -193,6 +193,12 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no item, with all their columns."""
-    found = benchmark_overlaps(docs, items).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (text_digest() == F.col("_digest")), "left_anti")
+    """The documents that contain no item by ``benchmark_overlaps``, with all their columns, whatever their names.
+
+    Repeated rows stay or go together, rows without an id go by their text, and
+    null and empty texts stay. Without items all documents stay; an empty table
+    gives an empty result.
+    """
+    found = benchmark_overlaps(docs, items).select(F.col("doc_id").alias("id"), F.col("digest").alias("of_text")).distinct()
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
+    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of_text")), "left_anti").select("document.*")

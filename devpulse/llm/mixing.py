@@ -73,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: list[float] | None = None, most_epochs
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sized = docs.select(
-        F.struct(*(carry or docs.columns)).alias("document"),
+        F.struct(*(carry or ["*"])).alias("document"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col("doc_id"), text).alias("draw"),

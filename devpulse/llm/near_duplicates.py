@@ -74,7 +74,7 @@ def _bands(registers: np.ndarray) -> np.ndarray:
 
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
     """Every row as ``document``, with its number, set size, set digest and band keys."""
-    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("text").cast("binary").alias("bytes"))
+    rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("binary").alias("bytes"))
     schema = T.StructType(
         [
             rows.schema["document"],

@@ -39,8 +39,8 @@ FEATURES = {
 LEAST_GROUP = 200
 #: Share of a group that its estimate rests on, and passes to find it.
 CORE, PASSES = 0.75, 4
-#: Squared distance beyond which a document is rejected.
-FARTHEST = 32.0
+#: Squared distance beyond which a document is rejected: ten standard deviations, since lists and tables lie five to eight off.
+FARTHEST = 100.0
 
 _SYMBOLS = list(b"#*$%&|<>")
 _MARKS = list(b"!?;:\"'()[]{}=_~^/\\@+")
@@ -65,7 +65,7 @@ def _counts(text: bytes, ids: WordIds) -> tuple[int, ...]:
 def with_counts(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """``document`` (the columns to carry, all by default), language, source and the counts of each text."""
     rows = docs.select(
-        F.struct(*(carry or docs.columns)).alias("document"),
+        F.struct(*(carry or ["*"])).alias("document"),
         F.col("lang").cast("string").alias("lang"),
         F.col("source").cast("string").alias("source"),
         F.col("text").cast("binary").alias("bytes"),
@@ -172,14 +172,10 @@ def judge_quality(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     failed) and ``kept``. Repeated rows are judged alike; an empty table gives
     an empty result.
     """
-    found = with_counts(docs, carry)
-    light = [c for c in found.columns if c != "document"]
-    # With few columns to carry, the counts are made once; else the texts are read again rather than stored.
-    counted = stored(found if carry else found.select(light), "quality-counts")
+    counted = stored(with_counts(docs, carry), "quality-counts")
     passed = _features(counted.where(~_base_failed()))
     names = _group_names(passed)
     estimates = robust_estimates(_in_groups(passed, names).select("group", *(f"f_{n}" for n in FEATURES)))
-    rows = _features(counted if carry else found)
-    judged = _in_groups(rows, names, "left").join(estimates, "group", "left").withColumn("base_failed", _base_failed())
+    judged = _in_groups(_features(counted), names, "left").join(estimates, "group", "left").withColumn("base_failed", _base_failed())
     judged = judged.withColumn("distance", F.when(~F.col("base_failed"), _squared_distance()))
     return judged.select("document", *COUNTS, "base_failed", "distance", F.coalesce(F.col("distance") <= FARTHEST, F.lit(False)).alias("kept"))

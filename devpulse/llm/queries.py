@@ -29,7 +29,9 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's counts, and whether quality rules keep it."""
-    return judge_quality(read_table(spark, tables_dir, "documents"), carry=["doc_id"]).select("document.*", "*").drop("document")
+    judged = judge_quality(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("document.doc_id", *first, "n_lines", "n_capitals", "n_marks", "distance")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     known = F.filter("spans", lambda s: s["kind"] != "random")
-    return found.select("document.doc_id", *map(count, KINDS), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    *base, found_by_tokens = map(count, KINDS)
+    return found.select("document.doc_id", *base, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), found_by_tokens)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[s
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
-        F.struct(*(carry or docs.columns)).alias("document"),
+        F.struct(*(carry or ["*"])).alias("document"),
         F.col(old).cast("string").alias("old"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.xxhash64("doc_id", text).alias("place"),
@@ -124,6 +124,10 @@ def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[s
     return found.select("document", "size", "old_shard", "shard", (F.col("begin") + within - 1).alias("slot"))
 
 
-def write_moved(resharded: DataFrame, path: str) -> None:
-    """Write each shard's documents to its own folder under ``path``, which must not exist."""
-    resharded.select("document.*", "shard", "slot").repartition("shard", F.floor(F.col("slot") / 1_000_000)).write.partitionBy("shard").parquet(path)
+def sharded_documents(docs: DataFrame, shards: int = 8, old: str = "source") -> DataFrame:
+    """The documents with the ``shard`` and ``slot`` that :func:`reshard` gives them.
+
+    Columns of these names that the documents bring along give way to the new ones.
+    """
+    placed = reshard(docs.drop("shard", "slot"), shards, old)
+    return placed.select("document.*", "shard", "slot")

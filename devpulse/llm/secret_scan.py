@@ -36,6 +36,8 @@ KNOWN = re.compile(
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[A-Za-z_-]*[0-9]+",
     re.IGNORECASE,
 )
+#: Digests in base64 say what they are: ``sha256-`` in pages and lock files, ``SHA256:`` for keys.
+LABELLED = re.compile(r"\b(?ai:sha(?:256[-:][A-Za-z0-9+/]{43}|384[-:][A-Za-z0-9+/]{64}|512[-:][A-Za-z0-9+/]{86}))(?![A-Za-z0-9+/])=*")
 #: Characters a token below which a candidate counts as random.
 EFFICIENCY = 2.2
 #: Characters above EFFICIENCY that end a random stretch: a word or two, far more than chance puts into a random string.
@@ -106,7 +108,7 @@ def find_spans(text: str, encode: Callable[[str], list[bytes]]) -> list[tuple[in
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m["value"]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    for m in CANDIDATE.finditer(text):
+    for m in CANDIDATE.finditer(LABELLED.sub(lambda d: " " * len(d[0]), text)):
         found += [(m.start() + a, 3, m.start() + b) for a, b in find_random(m[0], encode)]
     return sorted(found)
 
@@ -129,7 +131,7 @@ def scan_secrets(docs: DataFrame, vocabulary: str | None = None, carry: list[str
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
-    rows = docs.select(F.struct(*(carry or docs.columns)).alias("document"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.struct(*(carry or ["*"])).alias("document"), F.col("text").cast("string").alias("text"))
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 

@@ -215,7 +215,7 @@ def align_tokens(docs: DataFrame, ranks_file: str, pieces_file: str, carry: list
     group by group, empty without tokens). A repeated row counts as a document
     of its own. An empty table gives an empty result.
     """
-    blocks = _aligned(docs, ranks_file, pieces_file, carry or docs.columns)
+    blocks = _aligned(docs, ranks_file, pieces_file, carry or ["*"])
     pairs = blocks.select("block", F.posexplode("pairs").alias("at", "pair")).select("block", "at", "pair.a", "pair.b")
     told = pairs.join(_totals(blocks), ["a", "b"]).select(F.col("block").alias("asker"), "at", "documents", "best")
 

@@ -159,7 +159,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     radius = float(np.arccos(least))
     twin = [F.xxhash64("label", "embedding").alias("twin"), F.xxhash64(F.lit(7), "label", "embedding").alias("twin2")]
     usable = F.col("label").isNotNull() & _comparable(F.col("embedding"))
-    rows = vectors.select(F.struct(*vectors.columns).alias("vector"), F.when(usable, F.struct(*twin)).alias("key"), F.monotonically_increasing_id().alias("row"))
+    rows = vectors.select(F.struct("*").alias("vector"), F.when(usable, F.struct(*twin)).alias("key"), F.monotonically_increasing_id().alias("row"))
     rows = stored(rows, "vectors")
 
     merged = rows.where("key IS NOT NULL").groupBy("key").agg(
