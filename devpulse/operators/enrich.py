@@ -42,6 +42,22 @@ def enrich_events(events: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def practice_at_the_time(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``practice_then``, the practice that the directory gave the user when the event happened.
+
+    ``history`` has one row for each period of an employee, without overlaps, so
+    each event finds one at most. Users have few periods: the join goes by email
+    and time, and no user's events need to meet in one task. Without a period, or
+    a practice in it, the client-reported practice counts, else ``Unknown``.
+    """
+    periods = history.select(F.col("email").alias("_email"), F.col("practice").alias("_then"), "valid_from", "valid_to")
+    at = F.col("event_timestamp")
+    within = (at >= F.col("valid_from")) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    found = events.join(periods, (F.col("user_email") == F.col("_email")) & within, "left")
+    then = F.coalesce("_then", "resource_practice", F.lit(UNKNOWN)).alias("practice_then")
+    return found.select(*[F.col(c) for c in events.columns], then)
+
+
 def unknown_if_blank(c) -> F.Column:
     """NULL or empty label as ``Unknown`` (used where empty practices merge)."""
     col = F.col(c) if isinstance(c, str) else c

@@ -139,3 +139,30 @@ def forecast(summary: DataFrame, horizon: int = 7, keys: list[str] | None = None
         clamp(F.col("_p") + F.col("_b")).alias("upper_bound"),
         "n",
     )
+
+
+def backtest(series: DataFrame, training_days: int, least_history: int, horizon: int) -> DataFrame:
+    """Per ``target_metric`` and horizon, how far forecasts from each past day were off.
+
+    ``series`` has ``target_metric``, ``event_date`` and ``y``. Each date that
+    ends ``least_history`` days or more is an origin: the trend is fitted to the
+    ``training_days`` up to it alone, all origins in one plan, and compared with
+    what came, as is the value of the origin itself.
+    """
+    series = series.select("target_metric", "event_date", "y")
+    first = series.agg(F.min("event_date")).scalar()
+    origins = series.select("event_date").distinct().where(F.datediff("event_date", first) >= least_history - 1).toDF("origin")
+    seen_from = F.explode(F.sequence("event_date", F.date_add("event_date", training_days - 1))).alias("origin")
+    keys = ["target_metric", "origin"]
+    fitted = fit_summary(fit_history(series.select("*", seen_from).join(origins, "origin"), "y", keys), keys)
+    predicted = forecast(fitted.where("n >= 2"), horizon, keys, name="predicted").drop("n")
+    came = predicted.join(series.toDF("target_metric", "event_date", "actual"), ["target_metric", "event_date"])
+    came = came.join(series.toDF("target_metric", "origin", "latest"), keys)
+    off = F.col("predicted") - F.col("actual")
+    return came.groupBy("target_metric", F.datediff("event_date", "origin").alias("horizon")).agg(
+        F.count("*").alias("forecasts"),
+        F.avg(F.abs(off)).alias("mae"),
+        F.avg(off).alias("bias"),
+        F.avg(F.col("actual").between(F.col("lower_bound"), F.col("upper_bound")).cast("double")).alias("band_coverage"),
+        F.avg(F.abs(F.col("latest") - F.col("actual"))).alias("naive_mae"),
+    )

@@ -395,3 +395,25 @@ def model_error_summary(ev: DataFrame) -> DataFrame:
         "avg_attempt",
         "avg_error_duration_ms",
     )
+
+
+def historical_practice_cost(api: DataFrame) -> DataFrame:
+    """Per month and practice, usage by ``practice_then`` and the cost by the current ``practice``.
+
+    Both come from one pass, which leaves a row for each user and month.
+    """
+    users = api.groupBy(F.date_format("event_date", "yyyy-MM").alias("month"), "practice_then", "practice", "user_email").agg(
+        F.count("*").alias("api_requests"), F.sum(tokens()).alias("total_tokens"), sum0("cost_usd").alias("cost")
+    )
+    users = stored(users, "monthly-users")
+    then = users.groupBy("month", F.col("practice_then").alias("practice")).agg(
+        F.sum("api_requests").alias("api_requests"),
+        F.sum("total_tokens").alias("total_tokens"),
+        F.sum("cost").alias("total_cost_usd"),
+        F.count_distinct("user_email").alias("users"),
+    )
+    now = users.groupBy("month", "practice").agg(F.sum("cost").alias("current_cost_usd"))
+    joined = then.join(now, ["month", "practice"], "full")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("api_requests", "total_tokens")]
+    cost, current = (F.coalesce(c, F.lit(0.0)).alias(c) for c in ("total_cost_usd", "current_cost_usd"))
+    return joined.select("month", "practice", *counts, cost, F.coalesce("users", F.lit(0)).alias("users"), current)

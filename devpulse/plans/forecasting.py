@@ -11,9 +11,12 @@ from devpulse.operators import forecast as fc
 from devpulse.operators import usage as usage_ops
 from devpulse.operators.kinds import API_REQUEST, is_name, tokens
 from devpulse.plans.inputs import Inputs
+from devpulse.session import stored
 
 TRAINING_DAYS = 90
 HORIZON = 7
+#: More days than any history has, and days of history that a forecast is judged from.
+ALL_DAYS, LEAST_HISTORY = 100_000, 30
 
 
 def daily_series(ev: DataFrame, days: int = TRAINING_DAYS) -> DataFrame:
@@ -124,3 +127,9 @@ def model_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     h = fc.fit_history(series, "total_cost_usd", keys=["model"])
     return fc.forecast(fc.fit_summary(h, keys=["model"]), HORIZON, keys=["model"], name="predicted_cost_usd").drop("n")
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors that the seven-day forecasts of each target would have had on past days, next to those of assuming no change."""
+    series = stored(stacked_targets(daily_series(Inputs(spark, tables_dir).events(), ALL_DAYS)), "daily-series")
+    return fc.backtest(series, TRAINING_DAYS, LEAST_HISTORY, HORIZON)

@@ -9,7 +9,10 @@ from devpulse.operators import sketches, stats
 from devpulse.operators import usage as usage_ops
 from devpulse.operators.enrich import unknown_if_blank
 from devpulse.operators.kinds import API_REQUEST, is_name, tokens
+from devpulse.operators.session_trend import session_token_trend as trend_of_sessions
+from devpulse.operators.session_trend import update_summaries
 from devpulse.plans.inputs import Inputs
+from devpulse.session import scratch_path
 
 TRAILING_DAYS = 30
 
@@ -81,3 +84,10 @@ def approx_session_token_distribution(spark: SparkSession, tables_dir: str) -> D
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_daily_active_users(Inputs(spark, tables_dir).events())
+
+
+def session_token_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, percentiles of session tokens over the last 30 days, from summaries that later loads keep up to date."""
+    root = scratch_path(spark, "session-summaries")
+    update_summaries(Inputs(spark, tables_dir).enriched(), root)
+    return trend_of_sessions(spark, root)

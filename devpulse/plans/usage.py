@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from devpulse.operators import cube
 from devpulse.operators import directory as dim_ops
 from devpulse.operators import enrich as enrich_ops
 from devpulse.operators import usage as ops
+from devpulse.operators.kinds import API_REQUEST, is_name
 from devpulse import sources
+from devpulse.plans.behaviour import staff_history
 from devpulse.plans.ingestion import load_directory
 from devpulse.plans.inputs import Inputs
 from devpulse.session import scratch_path, warehouse_root
@@ -114,3 +117,18 @@ def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API error rates, status codes and retries per model."""
     return ops.model_error_summary(Inputs(spark, tables_dir).events())
+
+
+def historical_practice_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cost by the practice that users belonged to at the time, next to what the current directory says."""
+    i = Inputs(spark, tables_dir)
+    api = i.events().filter(is_name(API_REQUEST))
+    return ops.historical_practice_cost(enrich_ops.practice_at_the_time(enrich_ops.enrich_events(api, i.directory()), staff_history(spark, tables_dir)))
+
+
+def usage_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly requests, tokens, cost and users by practice, level and model, with all subtotals, from stored daily figures."""
+    i = Inputs(spark, tables_dir)
+    path = scratch_path(spark, "daily-usage")
+    cube.append_daily_usage(i.events(), path)
+    return cube.usage_cube(cube.daily_usage(spark, path), i.directory())
