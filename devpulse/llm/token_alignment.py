@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from devpulse.session import stored
 
 #: Characters of text that a block holds; a longer text has its own.
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 #: How the byte-level vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
