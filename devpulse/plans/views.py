@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devpulse import sources
@@ -281,11 +281,10 @@ def view_advanced_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = checkpointed(daily_api_rows(tagged))
     sessions = checkpointed(usage_ops.session_totals(tagged, keys=V))
 
-    def nest(df: DataFrame, name: str, order: list[str]) -> DataFrame:
-        fields = [c for c in df.columns if c != "view_id"]
-        return df.groupBy("view_id").agg(
-            F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order + [f for f in fields if f not in order]]))).alias(name)
-        )
+    def nest(df: DataFrame, name: str, order: list[Column | str]) -> DataFrame:
+        keys = [(F.col(c) if isinstance(c, str) else c).alias(f"key{i}") for i, c in enumerate(order)]
+        row = F.struct(*[c for c in df.columns if c != "view_id"]).alias("row")
+        return df.groupBy("view_id").agg(F.array_sort(F.collect_list(F.struct(*keys, row)))["row"].alias(name))
 
     anomalies = stats.zscore_anomalies(daily, keys=V, carry=["api_requests", "sessions"])
     dist = stats.token_distribution(sessions, keys=V)
@@ -293,12 +292,13 @@ def view_advanced_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     high = stats.high_token_sessions(sessions, limit=10, keys=V)
     glob = stats.global_correlations(daily, sessions, keys=V)
     out = views.select("view_id", "view_name")
+    strongest = -F.abs("pearson_r")
     for df, name, order in [
         (anomalies, "daily_token_anomalies", ["event_date"]),
         (pv, "practice_variability", ["practice"]),
-        (high, "high_token_sessions", ["session_tokens"]),
-        (glob, "correlations", ["pair_no"]),
-        (stats.practice_correlations(sessions, keys=V), "practice_correlations", ["practice", "pair_no"]),
+        (high, "high_token_sessions", [-F.col("session_tokens"), "session_id"]),
+        (glob, "correlations", [strongest, "metric_x", "metric_y"]),
+        (stats.practice_correlations(sessions, keys=V), "practice_correlations", [strongest, "practice", "metric_x", "metric_y"]),
         (_baseline_by_view(daily, views), "daily_token_baseline", []),
     ]:
         out = out.join(nest(df, name, order), "view_id", "left")

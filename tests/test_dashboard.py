@@ -184,3 +184,10 @@ def test_insights_report_holds_every_section(spark, tables):
     assert report["model_usage"] == [{"model": "m", "requests": 4, "total_cost_usd": 2.0, "input_tokens": 20, "output_tokens": 0}]
     assert report["predictive"]["forecast"][0]["predicted_tokens"] == 8.5
     assert report["advanced_statistics"]["session_token_distribution"]["max"] == 20.0
+
+
+def test_largest_sessions_of_a_view_come_first(spark, tables):
+    events = [{"event_name": "api_request", "user_email": "a", "session_id": f"s{i:02}", "input_tokens": i // 2} for i in range(60)]
+    path = tables(events, views=[{"view_id": 1, "view_name": "all"}])
+    (row,) = views.view_advanced_statistics(spark, path).collect()
+    assert [(s.session_id, s.session_tokens) for s in row.high_token_sessions] == [("s58", 29), ("s59", 29), ("s56", 28), ("s57", 28)]
