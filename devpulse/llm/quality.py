@@ -5,6 +5,10 @@ and source, the minimum-covariance-determinant estimate finds the centre and
 spread of the three quarters of the documents that lie closest together, so
 junk doesn't move what counts as normal. Documents far from the centre by
 Mahalanobis distance are rejected.
+
+The estimate of a pair is drawn towards its language's, and that towards
+everyone's, as if ``PRIOR`` documents of the wider group belonged to it. So a
+pair of few documents leans on its language, and the more it has the less.
 """
 
 from __future__ import annotations
@@ -35,8 +39,8 @@ FEATURES = {
     "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.2),
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.15),
 }
-#: Documents from which a language and source have estimates of their own; fewer share their language's, then everyone's.
-LEAST_GROUP = 200
+#: Documents that the wider group's estimate counts for in a narrower one's.
+PRIOR = 200.0
 #: Share of a group that its estimate rests on, and passes to find it.
 CORE, PASSES = 0.75, 4
 #: Squared distance beyond which a document is rejected: ten standard deviations, since lists and tables lie five to eight off.
@@ -100,62 +104,62 @@ def _squared_distance() -> Column:
 
 
 def _estimates(groups: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and whitening matrix of each group from its count, sums and sums of products."""
+    """Centre and whitening matrix of each group from its mean features and products of features."""
     p = len(FEATURES)
     for rows in groups:
         out = []
-        for group, n, sums, products in zip(rows["group"], rows["n"], rows["sums"], rows["products"], strict=True):
-            centre = np.asarray(sums, float) / n
-            spread = np.asarray(products, float).reshape(p, p) / n - np.outer(centre, centre)
+        for group, means in zip(rows["group"], rows["means"], strict=True):
+            centre, products = np.asarray(means[:p], float), np.asarray(means[p:], float).reshape(p, p)
+            spread = products - np.outer(centre, centre)
             spread = (spread + spread.T) / 2 + np.diag([least**2 for _, least in FEATURES.values()])
             out.append((group, centre.tolist(), np.linalg.inv(np.linalg.cholesky(spread)).ravel().tolist()))
         yield pd.DataFrame(out, columns=["group", "centre", "whiten"])
 
 
-def _fit(core: DataFrame) -> DataFrame:
-    f = [F.col(f"f_{name}") for name in FEATURES]
-    moments = core.groupBy("group").agg(
-        F.count("*").alias("n"), F.array(*(F.sum(x) for x in f)).alias("sums"), F.array(*(F.sum(x * y) for x in f for y in f)).alias("products")
-    )
-    return stored(moments.mapInPandas(_estimates, "group string, centre array<double>, whiten array<double>"), "quality-estimates")
+def _drawn(groups: DataFrame, width: int) -> DataFrame:
+    """``group`` and ``means`` from ``language``, ``group``, count ``n`` and ``width`` ``sums``, drawn towards the wider groups' means."""
+
+    def towards(wider: Column) -> Column:
+        return F.zip_with("sums", wider, lambda own, mean: (own + PRIOR * mean) / (F.col("n") + PRIOR))
+
+    groups = stored(groups, "quality-sums")
+    total = [F.sum("n").alias("n"), F.array(*(F.sum(F.col("sums")[i]) for i in range(width))).alias("sums")]
+    everyone = groups.agg(*total).first()
+    means = F.array(*(F.lit(x / everyone.n if everyone.n else 0.0) for x in everyone.sums))
+    languages = groups.groupBy("language").agg(*total).select("language", towards(means).alias("wider"))
+    return groups.join(languages, "language").select("group", towards(F.col("wider")).alias("means"))
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """``group``, ``centre`` and ``whiten`` by minimum covariance determinant.
 
     Starts from medians and improves the core pass by pass: the documents
-    nearest to the present estimate give the next one. Distances are counted on
-    a fine logarithmic scale, so a pass moves a few numbers for each group.
+    nearest to the present estimate give the next one, without those that it
+    rejects, which may be all of a small group. Distances are counted on a fine
+    logarithmic scale, so a pass moves a few numbers for each group.
     """
-    medians = rows.groupBy("group").agg(F.array(*(F.percentile_approx(f"f_{name}", 0.5) for name in FEATURES)).alias("centre"))
     p = len(FEATURES)
-    whiten = F.array(*(F.lit(float(i == j)) for i in range(p) for j in range(p)))
+    f = [F.col(f"f_{name}") for name in FEATURES]
+    medians = rows.groupBy("language", "group").agg(F.count("*").cast("double").alias("n"), F.array(*(F.percentile_approx(x, 0.5) for x in f)).alias("sums"))
+    medians = medians.withColumn("sums", F.transform("sums", lambda x: x * F.col("n")))
+    whiten = np.diag([1 / least for _, least in FEATURES.values()]).ravel().tolist()
     # Estimates and limits are stored: a row for each group, which Spark can join without moving the documents.
-    estimates = stored(medians.withColumn("whiten", whiten), "quality-estimates")
+    estimates = stored(_drawn(medians, p).select("group", F.col("means").alias("centre"), F.array(*map(F.lit, whiten)).alias("whiten")), "quality-estimates")
     for _ in range(PASSES):
-        level = F.floor(32 * F.log2(_squared_distance() + 1e-6)).cast("int")
-        placed = rows.join(estimates, "group").withColumn("level", level)
+        placed = rows.join(estimates, "group").withColumn("distance", _squared_distance())
+        placed = placed.withColumn("level", F.floor(32 * F.log2(F.col("distance") + 1e-6)).cast("int"))
         upto = Window.partitionBy("group").orderBy("level")
         counts = placed.groupBy("group", "level").count().withColumn("upto", F.sum("count").over(upto)).withColumn("all", F.sum("count").over(Window.partitionBy("group")))
         limit = counts.where(F.col("upto") >= CORE * F.col("all")).groupBy("group").agg(F.min("level").alias("limit"))
-        limit = stored(limit, "quality-limits")
-        estimates = _fit(placed.join(limit, "group").where("level <= limit"))
+        placed = placed.join(stored(limit, "quality-limits"), "group")
+        core = (F.col("level") <= F.col("limit")) & (F.col("distance") <= FARTHEST)
+        sums = F.array(*(F.sum(F.when(core, x).otherwise(0.0)) for x in [*f, *(x * y for x in f for y in f)])).alias("sums")
+        groups = placed.groupBy("language", "group").agg(F.count_if(core).cast("double").alias("n"), sums)
+        means = _drawn(groups, p + p * p)
+        estimates = stored(means.mapInPandas(_estimates, "group string, centre array<double>, whiten array<double>"), "quality-estimates")
     return estimates
 
 
-def _group_names(rows: DataFrame) -> DataFrame:
-    """The group whose estimates serve each language and source."""
-    sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    sizes = sizes.withColumn("of_lang", F.sum("n").over(Window.partitionBy("lang")))
-    name = F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("lang", "source"))).when(F.col("of_lang") >= LEAST_GROUP, F.to_json(F.struct("lang"))).otherwise("{}")
-    return stored(sizes.select("lang", "source", name.alias("group")), "quality-groups")
-
-
-def _in_groups(rows: DataFrame, names: DataFrame, how: str = "inner") -> DataFrame:
-    named = names.toDF("_lang", "_source", "group")
-    return rows.join(named, rows.lang.eqNullSafe(named._lang) & rows.source.eqNullSafe(named._source), how).drop("_lang", "_source")
-
-
 def judge_quality(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Count what quality rules look at in each text, and decide which documents to keep.
 
@@ -164,18 +168,16 @@ def judge_quality(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     than 50 words, so also without text, or with more than half of its words in
     three-word windows that it repeats. The others are kept unless they are
     outliers for their language and source; null is a language or source like
-    any other. Documents that share a small group's language fit its estimate
-    together, down to one estimate for all.
+    any other.
 
     Returns for each input row: ``document`` (the columns in ``carry``), the
     counts in ``COUNTS``, ``base_failed``, ``distance`` (squared, null if
     failed) and ``kept``. Repeated rows are judged alike; an empty table gives
     an empty result.
     """
-    counted = stored(with_counts(docs, carry), "quality-counts")
-    passed = _features(counted.where(~_base_failed()))
-    names = _group_names(passed)
-    estimates = robust_estimates(_in_groups(passed, names).select("group", *(f"f_{n}" for n in FEATURES)))
-    judged = _in_groups(_features(counted), names, "left").join(estimates, "group", "left").withColumn("base_failed", _base_failed())
-    judged = judged.withColumn("distance", F.when(~F.col("base_failed"), _squared_distance()))
+    counted = _features(stored(with_counts(docs, carry), "quality-counts")).withColumns(
+        {"language": F.to_json(F.struct("lang")), "group": F.to_json(F.struct("lang", "source")), "base_failed": _base_failed()}
+    )
+    estimates = robust_estimates(counted.where(~F.col("base_failed")).select("language", "group", *(f"f_{name}" for name in FEATURES)))
+    judged = counted.join(estimates, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), _squared_distance()))
     return judged.select("document", *COUNTS, "base_failed", "distance", F.coalesce(F.col("distance") <= FARTHEST, F.lit(False)).alias("kept"))
