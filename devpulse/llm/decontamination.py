@@ -24,8 +24,11 @@ SHORTEST = min(map(len, MASKS))
 #: Share of an item's words that must stand in the document in place, and the fewest words that count as a match
 #: (of a shorter item, all).
 AGREE, LEAST = 0.75, 8
-#: Bits of the filter that items' seeds leave for documents. Its size is fixed; more items let more seeds through.
-FILTER_BITS = 1 << 24
+#: Bits for each seed in the filter that items leave for documents, and the most that the filter has (128 MB). Only with
+#: over 30 million seeds do more of the documents' seeds pass it; they fall out in the join.
+BITS_PER_SEED, MOST_BITS = 32, 1 << 30
+#: Parts of a seed that name its bits, and the bits that are set together.
+SHIFTS, PIECE_BITS = (0, 17, 34), 1 << 16
 
 #: Words on either side of a hit that are kept for its verification. Of a longer item, AROUND + 1 words in a row are enough.
 AROUND = 64
@@ -80,19 +83,31 @@ def _item_seeds(items: DataFrame) -> DataFrame:
     return stored(rows.mapInArrow(run, "item_id long, seed long, item_at int, item_words binary"), "item-seeds")
 
 
-def _probes(seeds: np.ndarray) -> list[np.ndarray]:
-    """Three bits of the filter for each seed."""
-    return [(seeds >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)).astype(np.int64) for shift in (0, 20, 40)]
+def _bit(seeds: np.ndarray, shift: int, size: int) -> np.ndarray:
+    """One of the filter's ``size`` bits, a power of two, for each seed."""
+    return (seeds >> np.uint64(shift) & np.uint64(size - 1)).astype(np.int64)
 
 
 def _filter(seeds: DataFrame) -> np.ndarray:
-    """Whether a seed of an item falls on each bit; the driver gets FILTER_BITS bits at most, however many items there are."""
-    shifted = F.explode(F.array(*(F.expr(f"shiftrightunsigned(seed, {shift}) & {FILTER_BITS - 1}") for shift in (0, 20, 40))))
-    bits = seeds.select(shifted.alias("bit")).groupBy(F.expr("bit >> 5").cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits"))
-    out = np.zeros(FILTER_BITS // 32, np.uint32)
-    for row in bits.toLocalIterator():
-        out[row.word] = row.bits
-    return np.unpackbits(out.view(np.uint8), bitorder="little")
+    """Bits, eight a byte, of which each item's seed sets one for each of SHIFTS. It grows with the seeds up to MOST_BITS."""
+    size = min(MOST_BITS, max(PIECE_BITS, 1 << (BITS_PER_SEED * seeds.count()).bit_length()))
+
+    def probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.unique(np.concatenate([_bit(batch["seed"].to_numpy().view(np.uint64), shift, size) for shift in SHIFTS]))
+            yield pa.record_batch([pa.array(bits // PIECE_BITS, pa.int32()), pa.array(bits % PIECE_BITS, pa.int32())], names=["piece", "bit"])
+
+    def pack(table: pa.Table) -> pa.Table:
+        bits = np.zeros(PIECE_BITS, np.uint8)
+        bits[table["bit"].to_numpy()] = 1
+        return pa.table({"piece": table["piece"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    bits = seeds.select("seed").mapInArrow(probes, "piece int, bit int").distinct()
+    out = np.zeros(size // 8, np.uint8)
+    for row in bits.groupBy("piece").applyInArrow(pack, "piece int, bits binary").toLocalIterator():
+        begin = row.piece * PIECE_BITS // 8
+        out[begin : begin + PIECE_BITS // 8] = np.frombuffer(row.bits, np.uint8)
+    return out
 
 
 def _masks(seeds: DataFrame) -> list[str]:
@@ -103,18 +118,19 @@ def _masks(seeds: DataFrame) -> list[str]:
 
 def _stretches(docs: DataFrame, bits: np.ndarray, masks: list[str]) -> DataFrame:
     """The stretches of documents that hold hits of the filter, with words around them."""
-    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    packed = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, known = WordIds(), np.unpackbits(packed.value).view(bool)
+        ids, known = WordIds(), packed.value
         for batch in batches:
             rows = []
             for doc_id, digest, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "digest", "text")), strict=True):
                 words = _words(text or b"", ids)
                 seeds, places = _seeds(words, masks)
-                a, b, c = _probes(seeds)
-                hit = known[a] & known[b] & known[c]
-                seeds, places = seeds[hit], places[hit]
+                for shift in SHIFTS:
+                    at = _bit(seeds, shift, 8 * len(known))
+                    hit = known[at >> 3] >> (at & 7) & 1 > 0
+                    seeds, places = seeds[hit], places[hit]
                 order = np.argsort(places, kind="stable")
                 seeds, places = seeds[order], places[order]
                 for own in np.split(np.arange(len(places)), np.flatnonzero(np.diff(places) > AROUND) + 1) if len(places) else []:
