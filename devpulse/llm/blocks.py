@@ -6,6 +6,10 @@ space that owns it, which sees the questions of all blocks together. So a
 value that a third of the corpus shares costs one entry per block, and no
 document has to be named in a question: the answers come back in the order of
 the questions and are joined with the block.
+
+The value space has more parts the more blocks there are, so a part's size
+stays the same. Where equal keys must mean equal values, a second hash beside
+the key makes 128 bits of it.
 """
 
 from __future__ import annotations
@@ -24,14 +28,16 @@ from devpulse.session import stored
 
 #: Bytes of text after which a block is closed; a longer text has its own.
 BLOCK_BYTES = 16 << 20
+#: Blocks for which the value space has one part more.
+BLOCKS_A_PART = 4
 #: Bits of an answer: the value is in another block too; this block is the
 #: first of those that hold it; blocks gave different contents for it.
 ELSEWHERE, FIRST, DIFFERS = 1, 2, 4
 
-QUESTIONS = "block long, kind int, part int, keys binary, contents binary"
+QUESTIONS = "block long, kind int, part int, keys binary, seconds binary, contents binary"
 ANSWERS = "block long, kind int, part int, answers binary"
 _QUESTIONS = pa.schema(
-    [("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("contents", pa.binary())]
+    [("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "seconds", "contents"))]
 )
 _ANSWERS = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("answers", pa.binary())])
 _PACKED = pa.schema([("block", pa.int64()), ("documents", pa.large_binary())])
@@ -80,10 +86,15 @@ def unpack(packed: bytes) -> tuple[list[int | None], list[bytes]]:
 
 
 class Questions:
-    """The distinct values of one kind in a block, and where each document's values stand among them."""
+    """The distinct values of one kind in a block, and where each document's values stand among them.
+
+    ``seconds`` are second hashes of the values: blocks then share a value only
+    if both agree. Within a block, values are few enough for 64 bits.
+    """
 
-    def __init__(self, values: np.ndarray, contents: np.ndarray | None = None) -> None:
-        self.keys, self.places, self.counts = np.unique(values, return_inverse=True, return_counts=True)
+    def __init__(self, values: np.ndarray, contents: np.ndarray | None = None, seconds: np.ndarray | None = None) -> None:
+        self.keys, first, self.places, self.counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+        self.seconds = None if seconds is None else seconds[first]
         self.contents = None
         if contents is not None:
             # One content for each value, and 0 where the block itself has several.
@@ -100,13 +111,18 @@ class Questions:
 
     def rows(self, block: int, kind: int, parts: int) -> pa.RecordBatch:
         found = [(part, places) for part, places in enumerate(self._parts(parts)) if len(places)]
+
+        def dealt(values: np.ndarray | None) -> pa.Array:
+            return pa.array([None if values is None else values[places].tobytes() for _, places in found], pa.binary())
+
         return pa.record_batch(
             [
                 pa.array([block] * len(found), pa.int64()),
                 pa.array([kind] * len(found), pa.int32()),
                 pa.array([part for part, _ in found], pa.int32()),
-                pa.array([self.keys[places].tobytes() for _, places in found], pa.binary()),
-                pa.array([None if self.contents is None else self.contents[places].tobytes() for _, places in found], pa.binary()),
+                dealt(self.keys),
+                dealt(self.seconds),
+                dealt(self.contents),
             ],
             schema=_QUESTIONS,
         )
@@ -121,9 +137,9 @@ class Questions:
         return out[self.places]
 
 
-def part_count(df: DataFrame) -> int:
-    """Parts of the value space: as many as the session has shuffle partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def part_count(packed: DataFrame) -> int:
+    """Parts of the value space: one for each shuffle partition of the session, or more if there are many blocks."""
+    return max(int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")), packed.count() // BLOCKS_A_PART)
 
 
 def ask(packed: DataFrame, questions: Callable[[list[bytes]], dict[int, Questions]], parts: int) -> DataFrame:
@@ -138,32 +154,38 @@ def ask(packed: DataFrame, questions: Callable[[list[bytes]], dict[int, Question
     return packed.mapInArrow(run, QUESTIONS)
 
 
-def answer(questions: DataFrame) -> DataFrame:
+def _joined(table: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, np.uint64) for x in table[column].to_pylist()])
+
+
+def answer(questions: DataFrame, parts: int) -> DataFrame:
     """Answer all blocks' questions, each part of the value space in its own group."""
 
     def run(table: pa.Table) -> pa.Table:
-        rows = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-        keys = np.concatenate(rows)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        keys = _joined(table, "keys")
+        hashes = [keys] if table["seconds"].null_count else [_joined(table, "seconds"), keys]
+        order = np.lexsort(hashes)
+        new = np.zeros(len(keys), bool)
+        new[0] = True
+        for values in hashes:
+            new[1:] |= values[order[1:]] != values[order[:-1]]
         begins = np.flatnonzero(new)
         sizes = np.diff(np.append(begins, len(keys)))
         found = np.where(np.repeat(sizes, sizes) > 1, ELSEWHERE, 0).astype(np.uint8)
         found[begins] |= FIRST
         if table["contents"].null_count == 0:
-            contents = np.concatenate([np.frombuffer(x, np.uint64) for x in table["contents"].to_pylist()])[order]
+            contents = _joined(table, "contents")[order]
             low, high = np.minimum.reduceat(contents, begins), np.maximum.reduceat(contents, begins)
             found[np.repeat((low != high) | (low == 0), sizes)] |= DIFFERS
         out = np.empty_like(found)
         out[order] = found
-        ends = np.cumsum([len(x) for x in rows])
+        ends = np.cumsum(pc.binary_length(table["keys"]).to_numpy()) // 8
         return pa.table(
             [table["block"], table["kind"], table["part"], pa.array([x.tobytes() for x in np.split(out, ends[:-1])], pa.binary())],
             schema=_ANSWERS,
         )
 
-    return questions.groupBy("kind", "part").applyInArrow(run, ANSWERS)
+    return questions.repartition(parts, "kind", "part").groupBy("kind", "part").applyInArrow(run, ANSWERS)
 
 
 def with_answers(

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from devpulse.llm import blocks
 from devpulse.llm.blocks import DIFFERS, ELSEWHERE, FIRST, Questions
 from devpulse.session import stored
-from devpulse.llm.text import covered, window_hashes, window_minima
+from devpulse.llm.text import SECOND, covered, window_hashes, window_minima
 
 GRAM = 32
 GRAMS, RUNS, WINDOWS = 0, 1, 2
@@ -44,7 +44,9 @@ class Runs(NamedTuple):
     begin: np.ndarray
     end: np.ndarray
     gram: np.ndarray
+    #: Two hashes of the run's bytes.
     content: np.ndarray
+    second: np.ndarray
     #: The gram stands in the run more than once, so its own windows can be equal.
     periodic: np.ndarray
 
@@ -62,33 +64,31 @@ def _runs(texts: list[bytes], length: int) -> Runs:
         end = np.append(begin[1:], len(smallest))
         gram = smallest[begin]
         pairs = list(zip(begin.tolist(), end.tolist(), strict=True))
-        content = np.fromiter((xxhash.xxh3_64_intdigest(text[a : b + length - 1]) for a, b in pairs), np.uint64, len(pairs))
+        content = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[a : b + length - 1]) for a, b in pairs]), np.uint64).reshape(-1, 2)
         counts = (np.count_nonzero(grams[a : b + spread - 1] == g) for (a, b), g in zip(pairs, gram, strict=True))
         periodic = np.fromiter(counts, np.int64, len(pairs)) > 1
-        found.append((np.full(len(begin), i), begin, end, gram, content, periodic))
+        found.append((np.full(len(begin), i), begin, end, gram, content[:, 0], content[:, 1], periodic))
     if not found:
         none = np.empty(0, np.int64)
-        return Runs(none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(bool))
+        return Runs(none, none, none, *[none.astype(np.uint64)] * 3, none.astype(bool))
     return Runs(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
 
 def _first_questions(runs: Runs) -> dict[int, Questions]:
-    return {GRAMS: Questions(runs.gram, runs.content), RUNS: Questions(runs.content)}
+    return {GRAMS: Questions(runs.gram, runs.content), RUNS: Questions(runs.content, seconds=runs.second)}
 
 
-def _windows(texts: list[bytes], runs: Runs, undecided: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and hash of each window of the undecided runs."""
-    documents, starts, hashes = [], [], []
+def _windows(texts: list[bytes], runs: Runs, undecided: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, Questions]:
+    """Document and start of each window of the undecided runs, and the questions about them."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))]
     chosen = np.flatnonzero(undecided)
     for i in np.unique(runs.document[chosen]).tolist():
         own = chosen[slice(*np.searchsorted(runs.document[chosen], (i, i + 1)))]
         places = np.concatenate([np.arange(a, b) for a, b in zip(runs.begin[own].tolist(), runs.end[own].tolist(), strict=True)])
-        documents.append(np.full(len(places), i))
-        starts.append(places)
-        hashes.append(window_hashes(np.frombuffer(texts[i], np.uint8), length)[places])
-    if not documents:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    return np.concatenate(documents), np.concatenate(starts), np.concatenate(hashes)
+        hashes = (window_hashes(np.frombuffer(texts[i], np.uint8), length, salt)[places] for salt in (0, SECOND))
+        found.append((np.full(len(places), i), places, *hashes))
+    documents, starts, hashes, seconds = (np.concatenate(x) for x in zip(*found, strict=True))
+    return documents, starts, Questions(hashes, seconds=seconds)
 
 
 def _decide(runs: Runs, answers: dict[tuple[int, int], bytes], parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,21 +115,21 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     which can begin or end within a character.
     """
     packed = blocks.pack(docs)
-    parts = blocks.part_count(docs)
-    first = stored(blocks.answer(blocks.ask(packed, lambda texts: _first_questions(_runs(texts, length)), parts)), "run-answers")
+    parts = blocks.part_count(packed)
+    first = stored(blocks.answer(blocks.ask(packed, lambda texts: _first_questions(_runs(texts, length)), parts), parts), "run-answers")
 
     def compare(block: int, ids: list[int | None], texts: list[bytes], answers: dict[tuple[int, int], bytes]) -> pa.Table:
         runs = _runs(texts, length)
         _, undecided = _decide(runs, answers, parts)
-        return pa.Table.from_batches([Questions(_windows(texts, runs, undecided, length)[2]).rows(block, WINDOWS, parts)])
+        return pa.Table.from_batches([_windows(texts, runs, undecided, length)[2].rows(block, WINDOWS, parts)])
 
-    second = stored(blocks.answer(blocks.with_answers(packed, [first], compare, blocks.QUESTIONS)), "window-answers")
+    second = stored(blocks.answer(blocks.with_answers(packed, [first], compare, blocks.QUESTIONS), parts), "window-answers")
 
     def cut(block: int, ids: list[int | None], texts: list[bytes], answers: dict[tuple[int, int], bytes]) -> pa.Table:
         runs = _runs(texts, length)
         repeated, undecided = _decide(runs, answers, parts)
-        document, start, window = _windows(texts, runs, undecided, length)
-        again = Questions(window).answered(answers, WINDOWS, parts) & ELSEWHERE > 0
+        document, start, windows = _windows(texts, runs, undecided, length)
+        again = windows.answered(answers, WINDOWS, parts) & ELSEWHERE > 0
         document, start = document[again], start[again]
         bounds = np.searchsorted(document, np.arange(len(texts) + 1))
         run_bounds = np.searchsorted(runs.document, np.arange(len(texts) + 1))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from devpulse.llm import blocks
 from devpulse.llm.blocks import ELSEWHERE, Questions
 from devpulse.session import stored
-from devpulse.llm.text import WordIds, covered, window_hashes
+from devpulse.llm.text import SECOND, WordIds, covered, window_hashes
 
 #: Periods with a cover: every difference modulo the period is one of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -47,19 +47,19 @@ class _Passages:
         none = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))
         self.documents, self.places, self.anchors = (np.concatenate(x) for x in zip(none, *found, strict=True))
 
-    def candidates(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document, start and hash of each window that holds a shared anchor."""
-        found = []
+    def candidates(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, Questions]:
+        """Document and start of each window that holds a shared anchor, and the questions about them."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))]
         documents, places = self.documents[shared], self.places[shared]
         for i in np.unique(documents).tolist():
             own = places[slice(*np.searchsorted(documents, (i, i + 1)))]
-            windows = window_hashes(self.hashes[i], self.length)
+            windows, seconds = (window_hashes(self.hashes[i], self.length, salt) for salt in (0, SECOND))
             # A window that starts up to period - 1 words before an anchor holds it.
             near = covered(own, self.period, len(windows) + 2 * self.period)
             starts = np.flatnonzero(near[self.period - 1 : self.period - 1 + len(windows)])
-            found.append((np.full(len(starts), i), starts, windows[starts]))
-        none = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))
-        return tuple(np.concatenate(x) for x in zip(none, *found, strict=True))
+            found.append((np.full(len(starts), i), starts, windows[starts], seconds[starts]))
+        documents, starts, windows, seconds = (np.concatenate(x) for x in zip(*found, strict=True))
+        return documents, starts, Questions(windows, seconds=seconds)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -75,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     and ``kept``, the remaining words joined by single spaces.
     """
     packed = blocks.pack(docs)
-    parts = blocks.part_count(docs)
+    parts = blocks.part_count(packed)
 
     def anchors(texts: list[bytes]) -> dict[int, Questions]:
         return {ANCHORS: Questions(_Passages(texts, length, WordIds()).anchors)}
@@ -83,8 +83,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     def extend(texts: list[bytes], answers: dict[tuple[int, int], bytes]) -> tuple[_Passages, np.ndarray, np.ndarray, Questions]:
         passages = _Passages(texts, length, WordIds())
         shared = Questions(passages.anchors).answered(answers, ANCHORS, parts) & ELSEWHERE > 0
-        documents, starts, windows = passages.candidates(shared)
-        return passages, documents, starts, Questions(windows)
+        return passages, *passages.candidates(shared)
 
     def compare(block: int, ids: list[int | None], texts: list[bytes], answers: dict[tuple[int, int], bytes]) -> pa.Table:
         return pa.Table.from_batches([extend(texts, answers)[3].rows(block, WINDOWS, parts)])
@@ -103,6 +102,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
             rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), _RESULT, strict=True)], schema=_RESULT)
 
-    first = stored(blocks.answer(blocks.ask(packed, anchors, parts)), "anchor-answers")
-    second = stored(blocks.answer(blocks.with_answers(packed, [first], compare, blocks.QUESTIONS)), "window-answers")
+    first = stored(blocks.answer(blocks.ask(packed, anchors, parts), parts), "anchor-answers")
+    second = stored(blocks.answer(blocks.with_answers(packed, [first], compare, blocks.QUESTIONS), parts), "window-answers")
     return blocks.with_answers(packed, [first, second], cut, RESULT)

@@ -8,6 +8,8 @@ import numpy as np
 import xxhash
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+#: Salt for a second hash of the same windows.
+SECOND = 0x2545F4914F6CDD1D
 _MULTIPLIERS = [
     np.uint64(m)
     for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
@@ -37,8 +39,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` consecutive values.
+def window_hashes(values: np.ndarray, length: int, salt: int = 0) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` consecutive values, another one for each salt.
 
     Windows of 2, 4, 8 ... values are hashed from two halves, and the last
     step joins two overlapping windows, so the cost is logarithmic in
@@ -46,7 +48,7 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """
     if len(values) < length:
         return np.empty(0, np.uint64)
-    out, size, level = mix(values.astype(np.uint64)), 1, 0
+    out, size, level = mix(values.astype(np.uint64) + np.uint64(salt)), 1, 0
     while size < length:
         step = min(size, length - size)
         out = mix(out[: len(out) - step] * _MULTIPLIERS[level % 5] + out[step:] + np.uint64(step))

@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from devpulse.llm import blocks
 from devpulse.llm.repeated_bytes import remove_repeated_bytes
 from devpulse.llm.repeated_words import remove_repeated_passages
 
@@ -71,3 +74,19 @@ def test_empty_table_and_missing_ids(spark, remove):
     same = " ".join(map(str, range(200)))
     rows = remove(spark.createDataFrame([(None, same, "", "", 0), (None, same, "", "", 0), (7, "short", "", "", 0)], SCHEMA)).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in rows) == [(0, 0), (0, 0), (7, 5)]
+
+
+def test_values_with_equal_keys_differ_by_their_second_hash(spark):
+    keys, seconds = np.array([7, 8, 9], np.uint64), [np.array(x, np.uint64) for x in ([1, 1, 1], [1, 2, 1], [3, 2, 1])]
+    asked = [blocks.Questions(keys, seconds=s) for s in seconds]
+    rows = pa.Table.from_batches([q.rows(block, 0, 2) for block, q in enumerate(asked)])
+    answers = blocks.answer(spark.createDataFrame(rows), 2).collect()
+    told = [q.answered({(r.kind, r.part): bytes(r.answers) for r in answers if r.block == block}, 0, 2) for block, q in enumerate(asked)]
+    assert [(t & blocks.ELSEWHERE > 0).tolist() for t in told] == [[True, False, True], [True, True, True], [False, True, True]]
+
+
+def test_more_blocks_than_parts_of_the_session(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 50)
+    texts = made_up_texts(7)
+    packed = blocks.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert blocks.part_count(packed) == packed.count() // blocks.BLOCKS_A_PART > 8
