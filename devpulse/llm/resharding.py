@@ -4,85 +4,98 @@ The bytes that old shards hold and new ones are to hold form a flow network:
 staying costs nothing, moving costs a byte for a byte. The cheapest flow says
 how much goes from where to where; blocks of documents carry it, and only they
 are rewritten elsewhere.
+
+The largest old shards become the new ones. All others have to move whole, so
+they are one node of the network, which thus has a fixed size however many old
+shards there are.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from devpulse.session import stored
 
-#: Blocks that the documents of an old shard are cut into. The plan has a row for each old shard and block.
+#: Blocks that the documents of a node of the network are cut into. The plan has a row for each node and block.
 BLOCKS = 2048
 
 
-def cheapest_flow(held: list[int], room: list[int], home: list[int | None]) -> dict[tuple[int, int], int]:
-    """Bytes to send from old shard i to new shard j, at the least total cost.
+def cheapest_flow(held: list[int], room: list[int], cost: list[list[int]]) -> np.ndarray:
+    """Bytes to send from each old shard to each new one, at the least total cost.
 
-    ``home[i]`` is the new shard where old shard i already lies. Successive
-    shortest paths: an old shard first fills its home, which is free, as far as
-    there is room; every other byte has to move once, whichever shard takes it,
-    so what is left over goes wherever there is room and no rerouting can
-    lower the cost.
+    ``cost[i][j]`` is the cost of a byte. Successive shortest paths: each pass
+    sends what it can along the cheapest way from an old shard with bytes left
+    to a new one with room, which may take back what an earlier pass sent.
+    There must be room for everything.
     """
-    flow: dict[tuple[int, int], int] = {}
-    room = list(room)
-    left = list(held)
-    for i, j in enumerate(home):
-        if j is not None and (stay := min(left[i], room[j])):
-            flow[i, j] = stay
-            left[i] -= stay
-            room[j] -= stay
-    j = 0
-    for i, n in enumerate(left):
-        while n and j < len(room):
-            if moved := min(n, room[j]):
-                flow[i, j] = flow.get((i, j), 0) + moved
-                n -= moved
-                room[j] -= moved
-            if not room[j]:
-                j += 1
+    left, room, price = np.array(held, np.int64), np.array(room, np.int64), np.array(cost, float)
+    flow = np.zeros(price.shape, np.int64)
+    while left.any():
+        to_old, to_new = np.where(left > 0, 0.0, np.inf), np.full(len(room), np.inf)
+        sender, returned = np.full(len(room), -1), np.full(len(left), -1)
+        while True:
+            ways = to_old[:, None] + price
+            nearer = ways.min(axis=0) < to_new
+            sender[nearer], to_new[nearer] = ways.argmin(axis=0)[nearer], ways.min(axis=0)[nearer]
+            ways = np.where(flow > 0, to_new - price, np.inf)
+            nearer = ways.min(axis=1) < to_old
+            if not nearer.any():
+                break
+            returned[nearer], to_old[nearer] = ways.argmin(axis=1)[nearer], ways.min(axis=1)[nearer]
+        last = j = int(np.where(room > 0, to_new, np.inf).argmin())
+        sent, taken_back = [(sender[j], j)], []
+        while (j := returned[sent[-1][0]]) >= 0:
+            taken_back.append((sent[-1][0], j))
+            sent.append((sender[j], j))
+        first = sent[-1][0]
+        n = min(left[first], room[last], *(flow[way] for way in taken_back))
+        for way in sent:
+            flow[way] += n
+        for way in taken_back:
+            flow[way] -= n
+        left[first] -= n
+        room[last] -= n
     return flow
 
 
 def plan_blocks(sizes: list[tuple[int, int, int]], shards: int) -> list[tuple[int, int, int]]:
-    """(old shard, block, new shard) for blocks given as (old shard, block, bytes)."""
-    held: dict[int, int] = {}
-    for old, _, n in sizes:
-        held[old] = held.get(old, 0) + n
-    olds = sorted(held, key=lambda i: (-held[i], i))
-    total = sum(held.values())
+    """(node, block, new shard) for blocks given as (node, block, bytes).
+
+    Node k below ``shards`` lies where new shard k will be; node ``shards``
+    lies nowhere near.
+    """
+    blocks: list[list[tuple[int, int]]] = [[] for _ in range(shards + 1)]
+    for node, block, n in sizes:
+        blocks[node].append((n, block))
+    held = [sum(n for n, _ in own) for own in blocks]
+    total = sum(held)
     capacity = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
-    # The largest old shards keep their place.
-    home = [k if k < shards else None for k in range(len(olds))]
-    flow = cheapest_flow([held[i] for i in olds], capacity, home)
-    blocks: dict[int, list[tuple[int, int]]] = {}
-    for old, block, n in sizes:
-        blocks.setdefault(old, []).append((n, block))
+    flow = cheapest_flow(held, capacity, [[int(i != j) for j in range(shards)] for i in range(shards + 1)])
     out, filled = [], [0] * shards
-    spare: list[tuple[int, int, int, int | None]] = []
-    for k, old in enumerate(olds):
-        due = {j: n for (i, j), n in flow.items() if i == k}
+    spare: list[tuple[int, int, int]] = []
+    for node, own in enumerate(blocks):
+        due = {j: int(n) for j, n in enumerate(flow[node]) if n}
         # Large blocks first; each goes where the flow has room for it, staying before moving.
-        for n, block in sorted(blocks[old], reverse=True):
+        for n, block in sorted(own, reverse=True):
             fits = [j for j in due if due[j] >= n]
             if not fits:
-                spare.append((n, old, block, home[k]))
+                spare.append((n, node, block))
                 continue
-            j = home[k] if home[k] in fits else max(fits, key=lambda j: (due[j], -j))
+            j = node if node in fits else max(fits, key=lambda j: (due[j], -j))
             due[j] -= n
             filled[j] += n
-            out.append((old, block, j))
+            out.append((node, block, j))
     # What no flow had room for evens out the shards.
     least = [(filled[j] - capacity[j], j) for j in range(shards)]
     heapq.heapify(least)
-    for n, old, block, _ in sorted(spare, key=lambda x: (-x[0], x[1], x[2])):
+    for n, node, block in sorted(spare, key=lambda x: (-x[0], x[1], x[2])):
         over, j = heapq.heappop(least)
-        out.append((old, block, j))
+        out.append((node, block, j))
         heapq.heappush(least, (over + n, j))
     return out
 
@@ -97,31 +110,31 @@ def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[s
     rows only, not on their order. An empty table gives an empty result.
 
     Returns for each input row: ``document`` (the columns in ``carry``, all by
-    default), ``size``, ``old_shard`` (numbered in order of names), ``shard``
-    and ``slot``, the gapless number of the document in its new shard.
+    default), ``size``, ``old_shard`` (as a string), ``shard`` and ``slot``, the
+    gapless number of the document in its new shard.
     """
+    spark: SparkSession = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         F.struct(*(carry or ["*"])).alias("document"),
-        F.col(old).cast("string").alias("old"),
+        F.col(old).cast("string").alias("old_shard"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.xxhash64("doc_id", text).alias("place"),
     ).withColumn("block", F.pmod("place", F.lit(BLOCKS)).cast("int"))
     rows = stored(rows, "sized-documents")
-    sizes = rows.groupBy("old", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
-    names = sorted({r.old for r in sizes}, key=lambda x: (x is None, x or ""))
-    number = {name: i for i, name in enumerate(names)}
-    counts = {(number[r.old], r.block): r.n for r in sizes}
+    largest = rows.groupBy("old_shard").agg(F.sum("size").alias("bytes")).orderBy(F.desc("bytes"), "old_shard").limit(shards).collect()
+    homes = spark.createDataFrame([(r.old_shard, k) for k, r in enumerate(largest)], "name string, home int")
+    rows = rows.join(homes, F.col("old_shard").eqNullSafe(F.col("name")), "left").withColumn("node", F.coalesce("home", F.lit(shards)))
+    sizes = rows.groupBy("node", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
+    counts = {(r.node, r.block): r.n for r in sizes}
     placed, begins = [], [0] * shards
-    for i, block, shard in sorted(plan_blocks([(number[r.old], r.block, r.bytes) for r in sizes], shards)):
-        placed.append((names[i], i, block, shard, begins[shard]))
-        begins[shard] += counts[i, block]
-    spark: SparkSession = docs.sparkSession
-    plan = spark.createDataFrame(placed, "_old string, old_shard int, _block int, shard int, begin long")
+    for node, block, shard in sorted(plan_blocks([(r.node, r.block, r.bytes) for r in sizes], shards)):
+        placed.append((node, block, shard, begins[shard]))
+        begins[shard] += counts[node, block]
+    plan = spark.createDataFrame(placed, "node int, block int, shard int, begin long")
     # Blocks have bounded shares of the rows, so numbering within them spreads.
-    within = F.row_number().over(Window.partitionBy("old_shard", "block").orderBy("place"))
-    found = rows.join(plan, F.col("old").eqNullSafe(F.col("_old")) & (F.col("block") == F.col("_block")))
-    return found.select("document", "size", "old_shard", "shard", (F.col("begin") + within - 1).alias("slot"))
+    within = F.row_number().over(Window.partitionBy("node", "block").orderBy("place", "old_shard"))
+    return rows.join(plan, ["node", "block"]).select("document", "size", "old_shard", "shard", (F.col("begin") + within - 1).alias("slot"))
 
 
 def sharded_documents(docs: DataFrame, shards: int = 8, old: str = "source") -> DataFrame:
