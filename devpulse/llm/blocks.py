@@ -9,7 +9,7 @@ the questions and are joined with the block.
 
 The value space has more parts the more blocks there are, so a part's size
 stays the same. Where equal keys must mean equal values, a second hash beside
-the key makes 128 bits of it.
+the key makes 96 bits of it.
 """
 
 from __future__ import annotations
@@ -88,13 +88,13 @@ def unpack(packed: bytes) -> tuple[list[int | None], list[bytes]]:
 class Questions:
     """The distinct values of one kind in a block, and where each document's values stand among them.
 
-    ``seconds`` are second hashes of the values: blocks then share a value only
-    if both agree. Within a block, values are few enough for 64 bits.
+    ``seconds`` are second hashes of the values, of which 32 bits are used:
+    blocks then share a value only if both agree. Within a block, values are few enough for 64 bits.
     """
 
     def __init__(self, values: np.ndarray, contents: np.ndarray | None = None, seconds: np.ndarray | None = None) -> None:
         self.keys, first, self.places, self.counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
-        self.seconds = None if seconds is None else seconds[first]
+        self.seconds = None if seconds is None else (seconds[first] >> np.uint64(32)).astype(np.uint32)
         self.contents = None
         if contents is not None:
             # One content for each value, and 0 where the block itself has several.
@@ -154,8 +154,8 @@ def ask(packed: DataFrame, questions: Callable[[list[bytes]], dict[int, Question
     return packed.mapInArrow(run, QUESTIONS)
 
 
-def _joined(table: pa.Table, column: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, np.uint64) for x in table[column].to_pylist()])
+def _joined(table: pa.Table, column: str, dtype: type = np.uint64) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, dtype) for x in table[column].to_pylist()])
 
 
 def answer(questions: DataFrame, parts: int) -> DataFrame:
@@ -163,7 +163,7 @@ def answer(questions: DataFrame, parts: int) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         keys = _joined(table, "keys")
-        hashes = [keys] if table["seconds"].null_count else [_joined(table, "seconds"), keys]
+        hashes = [keys] if table["seconds"].null_count else [_joined(table, "seconds", np.uint32), keys]
         order = np.lexsort(hashes)
         new = np.zeros(len(keys), bool)
         new[0] = True

@@ -77,7 +77,7 @@ def test_empty_table_and_missing_ids(spark, remove):
 
 
 def test_values_with_equal_keys_differ_by_their_second_hash(spark):
-    keys, seconds = np.array([7, 8, 9], np.uint64), [np.array(x, np.uint64) for x in ([1, 1, 1], [1, 2, 1], [3, 2, 1])]
+    keys, seconds = np.array([7, 8, 9], np.uint64), [np.array(x, np.uint64) << np.uint64(32) for x in ([1, 1, 1], [1, 2, 1], [3, 2, 1])]
     asked = [blocks.Questions(keys, seconds=s) for s in seconds]
     rows = pa.Table.from_batches([q.rows(block, 0, 2) for block, q in enumerate(asked)])
     answers = blocks.answer(spark.createDataFrame(rows), 2).collect()
