@@ -2,8 +2,8 @@
 
 The bytes that old shards hold and new ones are to hold form a flow network:
 staying costs nothing, moving costs a byte for a byte. The cheapest flow says
-how much goes from where to where; blocks of documents carry it, and only they
-are rewritten elsewhere.
+how much goes from where to where. Blocks of documents carry it, or the files of
+a stored table, of which only those with moving documents are written anew.
 
 The largest old shards become the new ones. All others have to move whole, so
 they are one node of the network, which thus has a fixed size however many old
@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -63,19 +63,35 @@ def cheapest_flow(held: list[int], room: list[int], cost: list[list[int]]) -> np
     return flow
 
 
-def plan_blocks(sizes: list[tuple[int, int, int]], shards: int) -> list[tuple[int, int, int]]:
-    """(node, block, new shard) for blocks given as (node, block, bytes).
+def fewest_moves(held: list[int], shards: int) -> tuple[np.ndarray, list[int]]:
+    """The cheapest flow from nodes that hold these bytes to equal shards, and each shard's share.
 
     Node k below ``shards`` lies where new shard k will be; node ``shards``
     lies nowhere near.
     """
+    total = sum(held)
+    capacity = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
+    return cheapest_flow(held, capacity, [[int(i != j) for j in range(shards)] for i in range(shards + 1)]), capacity
+
+
+def _homes(sizes: DataFrame, shards: int) -> DataFrame:
+    """The largest old shards of ``sizes`` (``old_shard``, ``bytes``), and which new ones they become."""
+    largest = sizes.groupBy("old_shard").agg(F.sum("bytes").alias("bytes")).orderBy(F.desc("bytes"), "old_shard").limit(shards).collect()
+    return sizes.sparkSession.createDataFrame([(r.old_shard, k) for k, r in enumerate(largest)], "name string, home int")
+
+
+def _at_home(rows: DataFrame, homes: DataFrame, shards: int) -> DataFrame:
+    """``rows`` with the ``node`` of the network that their old shard belongs to."""
+    joined = rows.join(homes, F.col("old_shard").eqNullSafe(F.col("name")), "left")
+    return joined.withColumn("node", F.coalesce("home", F.lit(shards))).drop("name", "home")
+
+
+def plan_blocks(sizes: list[tuple[int, int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """(node, block, new shard) for blocks given as (node, block, bytes), with nodes as in :func:`fewest_moves`."""
     blocks: list[list[tuple[int, int]]] = [[] for _ in range(shards + 1)]
     for node, block, n in sizes:
         blocks[node].append((n, block))
-    held = [sum(n for n, _ in own) for own in blocks]
-    total = sum(held)
-    capacity = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
-    flow = cheapest_flow(held, capacity, [[int(i != j) for j in range(shards)] for i in range(shards + 1)])
+    flow, capacity = fewest_moves([sum(n for n, _ in own) for own in blocks], shards)
     out, filled = [], [0] * shards
     spare: list[tuple[int, int, int]] = []
     for node, own in enumerate(blocks):
@@ -122,9 +138,7 @@ def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[s
         F.xxhash64("doc_id", text).alias("place"),
     ).withColumn("block", F.pmod("place", F.lit(BLOCKS)).cast("int"))
     rows = stored(rows, "sized-documents")
-    largest = rows.groupBy("old_shard").agg(F.sum("size").alias("bytes")).orderBy(F.desc("bytes"), "old_shard").limit(shards).collect()
-    homes = spark.createDataFrame([(r.old_shard, k) for k, r in enumerate(largest)], "name string, home int")
-    rows = rows.join(homes, F.col("old_shard").eqNullSafe(F.col("name")), "left").withColumn("node", F.coalesce("home", F.lit(shards)))
+    rows = _at_home(rows, _homes(rows.select("old_shard", F.col("size").alias("bytes")), shards), shards)
     sizes = rows.groupBy("node", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
     counts = {(r.node, r.block): r.n for r in sizes}
     placed, begins = [], [0] * shards
@@ -144,3 +158,58 @@ def sharded_documents(docs: DataFrame, shards: int = 8, old: str = "source") ->
     """
     placed = reshard(docs.drop("shard", "slot"), shards, old)
     return placed.select("document.*", "shard", "slot")
+
+
+def _file(rows: DataFrame) -> Column:
+    """The path of the file that each row is read from, which Spark gives as an encoded URI."""
+    return F.url_decode(F.replace(rows.metadataColumn("_metadata")["file_path"], F.lit("+"), F.lit("%2B"))).alias("file")
+
+
+def rewrite_moved_files(docs: DataFrame, target: str, shards: int = 8) -> DataFrame:
+    """Bring a stored table to ``shards`` shards of nearly equal bytes, writing only files with documents that move.
+
+    ``docs`` is a whole table as Spark reads it from Parquet files, each of
+    which holds documents of one old shard, named by the column ``shard``; null
+    is a shard like any other. Files stay where they are if all their documents
+    stay. The others are written to the new folder ``target``, by shard, with
+    all columns. Nothing is deleted: files that are not listed are out of date.
+    Sizes count as in :func:`reshard`, repeated rows each for themselves.
+
+    Returns the files that make up the new shards: ``file``, ``shard``,
+    ``n_documents`` and ``rewritten``. An empty table has none.
+    """
+    spark: SparkSession = docs.sparkSession
+    rows = docs.select(
+        F.struct("*").dropFields("shard").alias("document"),
+        F.col("shard").cast("string").alias("old_shard"),
+        _file(docs),
+        docs.metadataColumn("_metadata")["row_index"].alias("row"),
+        (F.octet_length(F.coalesce(F.col("text").cast("string"), F.lit(""))) + 1).cast("long").alias("size"),
+    )
+    summed = rows.groupBy("file").agg(F.min("old_shard").alias("old_shard"), F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    files = stored(summed, "shard-files")
+    files = _at_home(files, _homes(files, shards), shards)
+    held = {r.node: r.bytes for r in files.groupBy("node").agg(F.sum("bytes").alias("bytes")).collect()}
+    flow = fewest_moves([held.get(k, 0) for k in range(shards + 1)], shards)[0]
+    # A node's bytes, in the order of its files, are cut into one stretch for each shard, the staying ones first.
+    stretches = []
+    for node in held:
+        order = sorted(np.flatnonzero(flow[node]).tolist(), key=lambda j: (j != node, j))
+        stretches.append((node, list(zip(np.cumsum(flow[node][order]).tolist(), order))))
+    cuts = spark.createDataFrame(stretches, "node int, cuts array<struct<end: long, shard: int>>")
+    # One row for each file, of which Spark's driver lists all anyway.
+    begin = F.sum("bytes").over(Window.partitionBy("node").orderBy("file")) - F.col("bytes")
+    first = F.col("cuts")[0]
+    stays = (first["shard"] == F.col("node")) & (F.col("begin") + F.col("bytes") <= first["end"])
+    files = stored(files.withColumn("begin", begin).join(cuts, "node").withColumn("stays", stays), "shard-files")
+
+    place = F.col("begin") + F.floor(F.col("bytes") * (F.col("row") / F.col("n")))
+    shard = F.filter("cuts", lambda cut: cut["end"] > place)[0]["shard"]
+    moved = rows.select("document", "file", "row").join(files.where("NOT stays"), "file")
+    # In two steps: beside document.*, names inside the lambda would mean the document's own columns.
+    moved = moved.select("document", shard.alias("to")).select("document.*", F.col("to").alias("shard"))
+    moved.write.partitionBy("shard").parquet(target)
+    written = spark.read.schema(moved.schema).parquet(target)
+    new = written.groupBy(_file(written), "shard").agg(F.count("*").alias("n_documents"))
+    kept = files.where("stays").select("file", F.col("node").alias("shard"), F.col("n").alias("n_documents"), F.lit(False).alias("rewritten"))
+    return kept.union(new.withColumn("rewritten", F.lit(True)))
