@@ -124,6 +124,8 @@ def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[s
     documents without text count too. Equal rows of one old shard stay
     together; a block of many documents moves whole. The result depends on the
     rows only, not on their order. An empty table gives an empty result.
+    ``docs`` is computed twice, so store it first if that is costly or may give
+    other rows.
 
     Returns for each input row: ``document`` (the columns in ``carry``, all by
     default), ``size``, ``old_shard`` (as a string), ``shard`` and ``slot``, the
@@ -137,9 +139,9 @@ def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[s
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.xxhash64("doc_id", text).alias("place"),
     ).withColumn("block", F.pmod("place", F.lit(BLOCKS)).cast("int"))
-    rows = stored(rows, "sized-documents")
-    rows = _at_home(rows, _homes(rows.select("old_shard", F.col("size").alias("bytes")), shards), shards)
-    sizes = rows.groupBy("node", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
+    blocks = stored(rows.groupBy("old_shard", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "shard-blocks")
+    homes = _homes(blocks, shards)
+    sizes = _at_home(blocks, homes, shards).groupBy("node", "block").agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n")).collect()
     counts = {(r.node, r.block): r.n for r in sizes}
     placed, begins = [], [0] * shards
     for node, block, shard in sorted(plan_blocks([(r.node, r.block, r.bytes) for r in sizes], shards)):
@@ -148,7 +150,7 @@ def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[s
     plan = spark.createDataFrame(placed, "node int, block int, shard int, begin long")
     # Blocks have bounded shares of the rows, so numbering within them spreads.
     within = F.row_number().over(Window.partitionBy("node", "block").orderBy("place", "old_shard"))
-    return rows.join(plan, ["node", "block"]).select("document", "size", "old_shard", "shard", (F.col("begin") + within - 1).alias("slot"))
+    return _at_home(rows, homes, shards).join(plan, ["node", "block"]).select("document", "size", "old_shard", "shard", (F.col("begin") + within - 1).alias("slot"))
 
 
 def sharded_documents(docs: DataFrame, shards: int = 8, old: str = "source") -> DataFrame:
