@@ -63,13 +63,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard, of eight with nearly equal bytes, that each document moves to from its source's."""
-    # The checksum travels in place of the text.
-    crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-    docs = read_table(spark, tables_dir, "documents").withColumn("text_crc32", crc)
-    placed = reshard(docs, shards=8, old="source", carry=["doc_id", "text_crc32"])
-    return placed.select(
-        "document.doc_id", "size", "document.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
-    )
+    placed = reshard(read_table(spark, tables_dir, "documents"), shards=8, old="source", carry=["doc_id", "text"])
+    crc = F.crc32(F.coalesce("document.text", F.lit("")).cast("binary")).alias("text_crc32")
+    return placed.select("document.doc_id", "size", crc, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The bytes that old shards hold and new ones are to hold form a flow network:
 staying costs nothing, moving costs a byte for a byte. The cheapest flow says
 how much goes from where to where. Blocks of documents carry it, or the files of
-a stored table, of which only those with moving documents are written anew.
+a stored table. Only files with moving documents are written anew.
 
 The largest old shards become the new ones. All others have to move whole, so
 they are one node of the network, which thus has a fixed size however many old
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from devpulse.session import stored
+from devpulse.session import scratch_path, stored
 
 #: Blocks that the documents of a node of the network are cut into. The plan has a row for each node and block.
 BLOCKS = 2048
@@ -82,7 +82,7 @@ def _homes(sizes: DataFrame, shards: int) -> DataFrame:
 
 def _at_home(rows: DataFrame, homes: DataFrame, shards: int) -> DataFrame:
     """``rows`` with the ``node`` of the network that their old shard belongs to."""
-    joined = rows.join(homes, F.col("old_shard").eqNullSafe(F.col("name")), "left")
+    joined = rows.join(F.broadcast(homes), F.col("old_shard").eqNullSafe(F.col("name")), "left")
     return joined.withColumn("node", F.coalesce("home", F.lit(shards))).drop("name", "home")
 
 
@@ -116,41 +116,64 @@ def plan_blocks(sizes: list[tuple[int, int, int]], shards: int) -> list[tuple[in
     return out
 
 
+def _file(rows: DataFrame) -> Column:
+    """The path of the file that each row is read from, which Spark gives as an encoded URI."""
+    return F.url_decode(F.replace(rows.metadataColumn("_metadata")["file_path"], F.lit("+"), F.lit("%2B"))).alias("file")
+
+
 def reshard(docs: DataFrame, shards: int = 8, old: str = "source", carry: list[str] | None = None) -> DataFrame:
     """Deal documents out to ``shards`` shards of nearly equal bytes, moving few.
 
     ``old`` names the column that says where a document lies now; null is a
     place of its own. A document's size is its UTF-8 bytes plus one, so
     documents without text count too. Equal rows of one old shard stay
-    together; a block of many documents moves whole. The result depends on the
+    together; a block of many documents moves whole. The shards depend on the
     rows only, not on their order. An empty table gives an empty result.
     ``docs`` is computed twice, so store it first if that is costly or may give
     other rows.
 
+    The documents are stored by old shard. Then only files with documents that
+    move are written anew, by new shard, and the result is read from the files
+    that make up the new shards.
+
     Returns for each input row: ``document`` (the columns in ``carry``, all by
     default), ``size``, ``old_shard`` (as a string), ``shard`` and ``slot``, the
-    gapless number of the document in its new shard.
+    gapless number of the document in its new shard, in the order of its files.
     """
     spark: SparkSession = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
-        F.struct(*(carry or ["*"])).alias("document"),
+        F.struct("*").alias("document"),
         F.col(old).cast("string").alias("old_shard"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.xxhash64("doc_id", text).alias("place"),
-    ).withColumn("block", F.pmod("place", F.lit(BLOCKS)).cast("int"))
-    blocks = stored(rows.groupBy("old_shard", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "shard-blocks")
+        F.pmod(F.xxhash64("doc_id", text), F.lit(BLOCKS)).cast("int").alias("block"),
+    )
+    blocks = stored(rows.groupBy("old_shard", "block").agg(F.sum("size").alias("bytes")), "shard-blocks")
     homes = _homes(blocks, shards)
-    sizes = _at_home(blocks, homes, shards).groupBy("node", "block").agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n")).collect()
-    counts = {(r.node, r.block): r.n for r in sizes}
-    placed, begins = [], [0] * shards
-    for node, block, shard in sorted(plan_blocks([(r.node, r.block, r.bytes) for r in sizes], shards)):
-        placed.append((node, block, shard, begins[shard]))
-        begins[shard] += counts[node, block]
-    plan = spark.createDataFrame(placed, "node int, block int, shard int, begin long")
-    # Blocks have bounded shares of the rows, so numbering within them spreads.
-    within = F.row_number().over(Window.partitionBy("node", "block").orderBy("place", "old_shard"))
-    return _at_home(rows, homes, shards).join(plan, ["node", "block"]).select("document", "size", "old_shard", "shard", (F.col("begin") + within - 1).alias("slot"))
+    sizes = _at_home(blocks, homes, shards).groupBy("node", "block").agg(F.sum("bytes").alias("bytes")).collect()
+    plan = spark.createDataFrame(plan_blocks([(r.node, r.block, r.bytes) for r in sizes], shards), "shard int, block int, to int")
+
+    # A folder for each node of the network: the old shards that become new ones, and all others.
+    root = scratch_path(spark, "shards")
+    table = _at_home(rows, homes, shards).withColumnRenamed("node", "shard")
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").partitionBy("shard").parquet(f"{root}/{name}")
+        written = spark.read.schema(table.schema).parquet(f"{root}/{name}")
+        return written.select(*table.columns, _file(written), written.metadataColumn("_metadata")["row_index"].alias("row"))
+
+    before = write(table, "old")
+    planned = before.join(F.broadcast(plan), ["shard", "block"])
+    affected = stored(planned.where("to != shard").select("file").distinct(), "shard-files")
+    moved = planned.join(affected, "file", "left_semi").drop("shard").withColumnRenamed("to", "shard")
+    after = before.join(affected, "file", "left_anti").unionByName(write(moved.select(*table.columns), "new"))
+
+    # One row for each file, of which Spark's driver lists all anyway.
+    files = after.groupBy("shard", "file").agg(F.count("*").alias("n"))
+    begin = F.sum("n").over(Window.partitionBy("shard").orderBy("file")) - F.col("n")
+    files = stored(files.select("file", begin.alias("begin")), "shard-files")
+    document = F.struct(*[F.col("document")[c].alias(c) for c in carry or docs.columns]).alias("document")
+    return after.join(files, "file").select(document, "size", "old_shard", "shard", (F.col("begin") + F.col("row")).alias("slot"))
 
 
 def sharded_documents(docs: DataFrame, shards: int = 8, old: str = "source") -> DataFrame:
@@ -162,11 +185,6 @@ def sharded_documents(docs: DataFrame, shards: int = 8, old: str = "source") ->
     return placed.select("document.*", "shard", "slot")
 
 
-def _file(rows: DataFrame) -> Column:
-    """The path of the file that each row is read from, which Spark gives as an encoded URI."""
-    return F.url_decode(F.replace(rows.metadataColumn("_metadata")["file_path"], F.lit("+"), F.lit("%2B"))).alias("file")
-
-
 def rewrite_moved_files(docs: DataFrame, target: str, shards: int = 8) -> DataFrame:
     """Bring a stored table to ``shards`` shards of nearly equal bytes, writing only files with documents that move.
 
