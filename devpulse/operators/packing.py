@@ -2,11 +2,8 @@
 
 Within each (event_date, event_hour) rows are ordered by event time, then
 event_id and the occurrence key, and cut into consecutive batches of ten.
-Numbering avoids one sort per hour in a single task: rows are ranked within
-(event_date, event_hour, event second) - small windows - and each second's
-rank is shifted by the row count of the earlier seconds of its hour, taken
-from a small per-second count table joined on the same keys (the big side
-is already partitioned on them for the window, so it is not shuffled again).
+A date's events move once, to the task that writes its file. The numbers of
+batches are told from the places of their lines, so no line moves again.
 """
 
 from __future__ import annotations
@@ -15,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.operators.parsing import INTEGER_ATTRIBUTES, RESOURCE_KEYS, TEXT_ATTRIBUTES
+from devpulse.session import stored
 
 BATCH_SIZE = 10
 BATCH_OWNER_DEFAULT = "unknown"
+#: The order of events within an hour.
+ORDER = ["event_timestamp", "event_id", "source_file", "batch_line", "event_pos"]
 
 
 def _string_map(pairs: list[tuple[str, Column]]) -> Column:
@@ -43,57 +43,45 @@ def payload_json() -> Column:
     return F.to_json(doc)
 
 
-def number_rows(ev: DataFrame) -> DataFrame:
-    """Adds ``_idx``: the 0-based position of the row within its (date, hour)."""
-    sec = F.floor(F.unix_micros(F.col("event_timestamp")) / F.lit(1_000_000)).alias("_sec")
-    keyed = ev.withColumn("_sec", sec)
-    hour_keys = ["event_date", "event_hour"]
-    sec_keys = hour_keys + ["_sec"]
-    order = [F.col("event_timestamp"), F.col("event_id"), F.col("source_file"), F.col("batch_line"), F.col("event_pos")]
-    ranked = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*sec_keys).orderBy(*order)))
-    counts = keyed.groupBy(*sec_keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*hour_keys).orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*sec_keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return ranked.join(offsets, sec_keys).withColumn("_idx", F.col("_off") + F.col("_rn") - 1).drop("_rn", "_off", "_sec")
-
-
 def pack_log_batches(ev: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """One row per batch: event_date, event_hour, batch_no, event_count,
-    first_event_ms and line_text (the batch as one JSON object)."""
-    n = number_rows(ev)
-    env = n.select(
+    """The batches as JSON lines: event_date and line_text, each date in one partition and in order."""
+    rows = ev.select(
         "event_date",
         "event_hour",
-        (F.floor(F.col("_idx") / batch_size) + 1).cast("bigint").alias("batch_no"),
-        F.struct(
-            F.col("_idx").alias("idx"),
-            F.col("event_id").alias("id"),
-            F.unix_millis("event_timestamp").alias("timestamp"),
-            payload_json().alias("message"),
-            F.col("batch_owner").alias("owner"),
-            F.col("batch_log_group").alias("log_group"),
-            F.col("batch_log_stream").alias("log_stream"),
-            F.col("event_timestamp").alias("ts"),
-        ).alias("e"),
-    )
-    batches = env.groupBy("event_date", "event_hour", "batch_no").agg(F.sort_array(F.collect_list("e")).alias("es"))
-    first = F.col("es")[0]
-    doc = F.struct(
-        F.coalesce(first["owner"], F.lit(BATCH_OWNER_DEFAULT)).alias("owner"),
-        first["log_group"].alias("logGroup"),
-        first["log_stream"].alias("logStream"),
-        F.year(first["ts"]).alias("year"),
-        F.month(first["ts"]).alias("month"),
-        F.dayofmonth(first["ts"]).alias("day"),
-        F.transform("es", lambda e: F.struct(e["id"].alias("id"), e["timestamp"].alias("timestamp"), e["message"].alias("message"))).alias(
-            "logEvents"
-        ),
+        *ORDER,
+        F.coalesce("batch_owner", F.lit(BATCH_OWNER_DEFAULT)).alias("owner"),
+        F.col("batch_log_group").alias("logGroup"),
+        F.col("batch_log_stream").alias("logStream"),
+        F.struct(F.col("event_id").alias("id"), F.unix_millis("event_timestamp").alias("timestamp"), payload_json().alias("message")).alias("envelope"),
     )
-    return batches.select(
+    hour = Window.partitionBy("event_date", "event_hour").orderBy(*ORDER)
+    following = F.collect_list("envelope").over(hour.rowsBetween(0, batch_size - 1))
+    numbered = rows.repartition("event_date").select("*", F.row_number().over(hour).alias("n"), following.alias("logEvents"))
+    at = F.col("event_timestamp")
+    parts = ["owner", "logGroup", "logStream", F.year(at).alias("year"), F.month(at).alias("month"), F.dayofmonth(at).alias("day"), "logEvents"]
+    lines = numbered.where((F.col("n") - 1) % batch_size == 0).withColumn("line_text", F.to_json(F.struct(*parts)))
+    # The windows leave this order, so it costs no sort.
+    return lines.sortWithinPartitions("event_date", "event_hour", *ORDER).select("event_date", "line_text")
+
+
+def describe_batches(lines: DataFrame, ev: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """One row per batch of ``ev``: event_date, event_hour, batch_no, event_count,
+    first_event_ms and line_text (the batch as one JSON object).
+
+    ``lines`` has the batches with their ``event_date`` and ``line_no`` within it.
+    """
+    hours = ev.groupBy("event_date", "event_hour").agg(F.count("*").alias("n")).withColumn("batches", F.ceil(F.col("n") / batch_size))
+    last = F.sum("batches").over(Window.partitionBy("event_date").orderBy("event_hour"))
+    hours = hours.select(F.col("event_date").alias("date"), F.struct(last.alias("last"), "batches", "n", "event_hour").alias("hour"))
+    hours = stored(hours.groupBy("date").agg(F.sort_array(F.collect_list("hour")).alias("hours")), "batches-by-hour")
+    found = lines.join(hours, F.col("event_date").eqNullSafe(F.col("date")))
+    found = found.withColumn("hour", F.filter("hours", lambda h: h["last"] >= F.col("line_no"))[0])
+    found = found.withColumn("batch_no", F.col("line_no") - F.col("hour.last") + F.col("hour.batches"))
+    return found.select(
         "event_date",
-        "event_hour",
-        "batch_no",
-        F.size("es").cast("bigint").alias("event_count"),
-        first["timestamp"].alias("first_event_ms"),
-        F.to_json(doc).alias("line_text"),
+        "hour.event_hour",
+        F.col("batch_no").cast("bigint"),
+        F.least(F.lit(batch_size), F.col("hour.n") - batch_size * (F.col("batch_no") - 1)).cast("bigint").alias("event_count"),
+        F.get_json_object("line_text", "$.logEvents[0].timestamp").cast("bigint").alias("first_event_ms"),
+        "line_text",
     )

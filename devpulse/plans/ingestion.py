@@ -13,6 +13,7 @@ from devpulse.operators import packing, parsing
 from devpulse.plans.inputs import Inputs
 from devpulse.schema import COUNTER_NAMES, LINES_SCHEMA
 from devpulse.session import scratch_path, warehouse_root
+from devpulse.sources.jsonl import read_log_files
 from devpulse.sources.warehouse import Warehouse
 
 
@@ -118,19 +119,16 @@ def ingestion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_job(spark, tables_dir, replace=False)
 
 
-def export_batches(ev: DataFrame, out_dir: str) -> DataFrame:
+def export_batches(ev: DataFrame, out_dir: str, compression: str = "none") -> DataFrame:
     """Pack events into batch lines, write them as text under
-    ``out_dir/lines/event_date=<d>/`` and return the batch table."""
-    spark = ev.sparkSession
-    batches = packing.pack_log_batches(ev)
-    batches.write.mode("errorifexists").parquet(f"{out_dir}/batches")
-    stored = spark.read.parquet(f"{out_dir}/batches")
-    # One file for each date: a date's lines are written, in order, by one task, whose sort can spill.
-    stored.select("event_date", "event_hour", "batch_no", "line_text").repartition("event_date").sortWithinPartitions(
-        "event_date", "event_hour", "batch_no"
-    ).select("event_date", "line_text").write.mode("errorifexists").partitionBy("event_date").text(f"{out_dir}/lines")
-    return stored
+    ``out_dir/lines/event_date=<d>/``, one file for each date, and return the
+    batch table, read from these files."""
+    packing.pack_log_batches(ev).write.mode("errorifexists").option("compression", compression).partitionBy("event_date").text(f"{out_dir}/lines")
+    lines = read_log_files(ev.sparkSession, f"{out_dir}/lines", glob="part-*")
+    date = F.regexp_extract("source_file", "event_date=([^/]*)/[^/]*$", 1).try_cast("date")
+    return packing.describe_batches(lines.withColumn("event_date", date), ev)
 
 
 def pack_log_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export_batches(Inputs(spark, tables_dir).events(), scratch_path(spark, "export"))
+    """The export as gzip files, since its lines repeat much."""
+    return export_batches(Inputs(spark, tables_dir).events(), scratch_path(spark, "export"), compression="gzip")

@@ -1,11 +1,13 @@
 """Rules that loads, reports and exports keep, each on a small made-up case."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from devpulse.functions import round_half_away
-from devpulse.operators import forecast, parsing, stats
+from devpulse.operators import forecast, packing, parsing, stats
 from devpulse.plans import ingestion, views
 from devpulse.sources import warehouse as warehouse_module
 from devpulse.sources.warehouse import Warehouse
@@ -109,3 +111,14 @@ def test_export_writes_a_file_for_each_date(spark, sf0001, tmp_path):
     batches = ingestion.export_batches(ingestion.Inputs(spark, sf0001).events(), str(tmp_path / "out"))
     files = [p.parent.name for p in (tmp_path / "out/lines").rglob("part-*")]
     assert len(files) == len(set(files)) == batches.select("event_date").distinct().count()
+
+
+def test_export_moves_and_sorts_events_once(spark, sf0001, tmp_path):
+    ev = ingestion.Inputs(spark, sf0001).events()
+    lines = packing.pack_log_batches(ev)
+    lines.collect()
+    plan = lines._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"\bExchange\b", plan)) == len(re.findall(r"\bSort\b", plan)) == 1
+    plain, packed = (ingestion.export_batches(ev, f"{tmp_path}/{c}", compression=c) for c in ("none", "gzip"))
+    assert sorted(plain.collect()) == sorted(packed.collect())
+    assert [p.name for p in (tmp_path / "gzip").iterdir()] == ["lines"]
