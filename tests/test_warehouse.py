@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from devpulse import sources
 from devpulse.operators import directory as dim_ops
 from devpulse.operators import parsing
+from devpulse.operators import usage as usage_ops
 from devpulse.operators.usage import rewrite_dates_with_copies
 from devpulse.plans import ingestion
 from devpulse.sources.warehouse import Warehouse
@@ -129,6 +130,16 @@ def test_deduplicate_rewrites_only_dates_with_copies(spark, tables, tmp_path):
     assert not [f for f in (tmp_path / "again").iterdir() if f.is_dir()]
 
 
+def test_only_deliveries_with_copies_are_compared(spark, tables, tmp_path, monkeypatch):
+    """Made-up events of one date; only the first delivery was loaded twice."""
+    compared = []
+    monkeypatch.setattr(usage_ops, "deduplicate_events", lambda ev, whole=usage_ops.deduplicate_events: compared.append(ev) or whole(ev))
+    folder = tables([{"source_file": f, "batch_line": i} for f, i in [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 1)]])
+    out = rewrite_dates_with_copies(spark.read.parquet(f"{folder}/usage_events.parquet"), str(tmp_path / "out"))
+    assert sorted((r.source_file, r.batch_line) for r in out.collect()) == [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 1)]
+    assert [r.source_file for r in compared[0].collect()] == ["a"] * 3
+
+
 def test_directory_upserts_keep_the_dimension(spark, wh, sf001):
     staff = sources.staff_directory(spark, sf001)
     first = ingestion.load_directory(wh, staff)
