@@ -80,7 +80,7 @@ class Warehouse:
         rows = parsing.rows_to_store(records.observe(observed, *parsing.counter_columns()))
         # Each date's rows come together, large dates in several tasks, so few files are written.
         rows.hint("rebalance", "status", "event_date").write.partitionBy("status", "event_date").parquet(f"{self.root}/records/load={run}")
-        written = {r["status"]: r["count"] for r in self._table("records", _RECORDS).where(F.col("load") == run).groupBy("status").count().collect()}
+        written = {r["status"]: r["count"] for r in self._table(f"records/load={run}", "status string").groupBy("status").count().collect()}
         try:
             counters = observed.get
         except Py4JJavaError:  # Spark skips the whole plan of a delivery that it knows to be empty
@@ -93,7 +93,7 @@ class Warehouse:
         """Store the dimension with cleaned export rows upserted into it, or made of them alone; returns its size."""
         upserted = upsert_directory(rows, None if replace else self.directory_rows())
         upserted.write.parquet(f"{self.root}/directory/load={run}")
-        return self._table("directory", _DIRECTORY).where(F.col("load") == run).count()
+        return self._table(f"directory/load={run}", _DIRECTORY).count()
 
     def finish(self, run: dict[str, Any]) -> None:
         """Append a load's audit row, which makes the load count."""

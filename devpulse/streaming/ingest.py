@@ -24,12 +24,12 @@ from devpulse.sources.jsonl import read_log_files
 from devpulse.sources.warehouse import Warehouse
 
 STREAM_NAME = "telemetry"
-
-
+#: Each micro-batch is a whole load, with jobs of its own, so it takes many files at once.
+FILES_PER_TRIGGER = 10_000
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def arriving_files(spark: SparkSession, landing_dir: str, files_per_trigger: int = 100, glob: str = "*.jsonl") -> DataFrame:
+def arriving_files(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER, glob: str = "*.jsonl") -> DataFrame:
     """The ``path`` of each delivery file under ``landing_dir``, oldest first; contents aren't read."""
     return (
         spark.readStream.format("binaryFile")
@@ -66,7 +66,7 @@ def stream_ingest(
     checkpoint_dir: str,
     base: str | None = None,
     available_now: bool = True,
-    files_per_trigger: int = 100,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     name: str = STREAM_NAME,
     glob: str = "*.jsonl",
 ) -> StreamingQuery:

@@ -44,6 +44,15 @@ def test_stream_equals_batch_after_a_failure(spark, tmp_path, monkeypatch):
         assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.select(streamed.columns).collect()))
 
 
+def test_many_small_files_are_one_load(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "wh")
+    landing.mkdir()
+    for i in range(120):
+        (landing / f"{i}.jsonl").write_text(GOOD + "\n")
+    stream_ingest(spark, str(landing), root, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [r.events_inserted for r in stream_counters(spark, root).collect()] == [120]
+
+
 def test_trend_takes_updated_groups_once(spark, tmp_path):
     schema = "event_date date, group_value string, input_tokens long, output_tokens long, event_count long, cost_sum double"
     day, root = dt.date(2025, 1, 1), str(tmp_path / "trend")
