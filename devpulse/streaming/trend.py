@@ -3,8 +3,10 @@
 Events are enriched by a stream-static join with the current directory and
 aggregated by date and group in update mode. By default there is no watermark:
 late rows always count, and the state holds one row for each date and group,
-which grows with the calendar, not with the events. With a watermark, a date's
-state goes once no event that recent can still come, and later ones are dropped.
+which grows with the calendar, not with the events. So it lies in few partitions,
+whatever the session's number, since each costs a task and files in every
+micro-batch. With a watermark, a date's state goes once no event that recent can
+still come, and later ones are dropped.
 
 Each micro-batch appends its updated groups, with full totals, to a plain table
 by ``foreachBatch``; the newest row of a group counts. A micro-batch that runs
@@ -21,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from devpulse.functions import round_half_away, sum0
 from devpulse.operators.enrich import enrich_events
 
+#: Most partitions that a new stream keeps its state in; a restarted one keeps its number.
+STATE_PARTITIONS = 16
 KEYS = ["event_date", "group_value"]
 TOTALS = ["input_tokens", "output_tokens", "event_count", "cost_sum"]
 _UPDATES = "event_date date, group_value string, input_tokens bigint, output_tokens bigint, event_count bigint, cost_sum double, batch_id bigint"
@@ -83,4 +87,11 @@ def stream_daily_trend(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # A stream takes its own copy of the session's settings when it starts.
+    conf, partitions = events.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(partitions)
+    conf.set(partitions, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start()
+    finally:
+        conf.set(partitions, before)

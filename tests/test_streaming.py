@@ -75,3 +75,18 @@ def test_a_watermark_drops_rows_of_finished_dates(spark, tables, tmp_path, water
         stream_daily_trend(events, directory, f"{tmp_path}/trend", f"{tmp_path}/checkpoint", split="model", watermark=watermark).awaitTermination()
     got = {(str(r.event_date), r.group_value): r.event_count for r in current_trend(spark, f"{tmp_path}/trend").collect()}
     assert got == {("2025-09-01", "m"): 1 if watermark else 2, ("2025-09-20", "m"): 1, ("2025-09-21", "m"): 1}
+
+
+def test_trend_keeps_its_small_state_in_few_partitions(spark, tables, tmp_path):
+    folder, setting = tables([{"event_timestamp": dt.datetime(2025, 9, 1, 5), "user_email": "a"}]), "spark.sql.shuffle.partitions"
+    directory, before = spark.read.parquet(f"{folder}/staff_directory.parquet"), spark.conf.get(setting)
+    events = spark.readStream.schema(spark.read.parquet(f"{folder}/usage_events.parquet").schema).parquet(f"{folder}/usage_events.parquet")
+    spark.conf.set(setting, "40")
+    try:
+        query = stream_daily_trend(events, directory, f"{tmp_path}/trend", f"{tmp_path}/checkpoint")
+        assert spark.conf.get(setting) == "40"
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] <= 16
+    assert current_trend(spark, f"{tmp_path}/trend").first().event_count == 1
