flatten_telemetry: read all fields of a message in one cast

Symptom: Decoding deliveries took 1748 JVM CPU seconds per GB of input, most of it for reading fields of messages already parsed.
Evidence: Each of some 40 fields was looked up on its own, and each lookup went through the object's keys again. In local runs, telling statuses apart took 20 CPU seconds and filling all fields 50. The generated code was also too long for the JVM to compile (10,823 bytes in one method).
Fix: One cast to a struct reads a batch, and one a message. Queries that only want the status read just the fields that decide it. Numbers, booleans and times are cast without trimming them first, since the casts ignore white space.
Effect: at 1 GB of input CPU 607 -> 444 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2778 -> 1505 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 96 -> 57 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 544 -> 418 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,4 +1,7 @@
-"""Numeric coercion, rounding and ratio expressions."""
+"""Numeric coercion, rounding and ratio expressions.
+
+Texts are tested by a pattern first. The casts ignore white space around a value.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Decimal number text with an optional exponent, e.g. "0.25", "-3.", ".5", "1e3".
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# "true" or "false" in any case.
+BOOLEAN_TEXT = r"(?i)^\s*(true|false)\s*$"
 
 
 def _col(c) -> Column:
@@ -38,17 +43,16 @@ def text_to_bigint(c) -> Column:
     ``" 12 "`` is 12; ``"12.0"``, ``"1e3"``, ``""`` and out-of-range text are NULL.
     """
     s = _col(c)
-    return F.when(s.rlike(INTEGER_TEXT), F.regexp_replace(s, r"^\s+|\s+$", "").try_cast("bigint"))
+    return F.when(s.rlike(INTEGER_TEXT), s.try_cast("bigint"))
 
 
 def text_to_double(c) -> Column:
     """Decimal number text (exponent allowed) becomes a double; NaN and words are NULL."""
     s = _col(c)
-    v = F.when(s.rlike(NUMBER_TEXT), F.regexp_replace(s, r"^\s+|\s+$", "").try_cast("double"))
-    return F.when(~F.isnan(v), v)
+    return F.when(s.rlike(NUMBER_TEXT), s.try_cast("double"))
 
 
 def text_to_bool(c) -> Column:
     """``true``/``false`` in any case, trimmed, become a boolean; anything else NULL."""
-    t = F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
-    return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
+    s = _col(c)
+    return F.when(s.rlike(BOOLEAN_TEXT), s.try_cast("boolean"))

@@ -30,8 +30,8 @@ def iso_text_to_utc(c) -> Column:
     """
     s = _col(c)
     stripped_matches = s.rlike(r"^\s*" + ISO_TIMESTAMP[1:-1] + r"\s*$")
-    norm = F.regexp_replace(F.regexp_replace(F.regexp_replace(s, r"^\s+|\s+$", ""), ",", "."), "z$", "Z")
-    return F.when(stripped_matches, norm.try_cast("timestamp"))
+    # The cast ignores white space around the text, and wants a point and a capital Z.
+    return F.when(stripped_matches, F.translate(s, ",z", ".Z").try_cast("timestamp"))
 
 
 def epoch_ms_to_ts(c) -> Column:

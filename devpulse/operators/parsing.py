@@ -16,12 +16,14 @@ is not JSON object text is ``bad_event_json``; every other reject is
 ``missing_required``.
 
 Everything is narrow, per-row work on executors: JSON is parsed once per line
-and once per message into Spark VARIANT values, and fields are read with
-``try_variant_get``.
+and once per message into a Spark VARIANT value, and one cast to a struct reads
+all its fields. A lookup for each field would search the object's keys each time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,12 +87,23 @@ RESOURCE_KEYS = {
 }
 
 
-def _get(v: Column, path: str, type_: str = "string") -> Column:
-    return F.try_variant_get(v, path, type_)
+def _struct(texts: Iterable[str], **others: str) -> str:
+    """The type of a struct of text fields, and of others with types of their own."""
+    fields = {**dict.fromkeys(texts, "string"), **others}
+    return f"struct<{', '.join(f'`{name}`: {type_}' for name, type_ in fields.items())}>"
 
 
-def _key(obj: str, key: str) -> str:
-    return f'$.{obj}["{key}"]'
+# What is read from batches, their envelopes and messages. Values whose JSON type matters stay variants.
+ENVELOPE = _struct(["id"], timestamp="variant", message="variant")
+BATCH_FIELDS = _struct(["owner", "logGroup", "logStream"], year="variant", month="variant", day="variant", logEvents=f"array<{ENVELOPE}>")
+PAYLOAD = _struct(
+    ["body"],
+    attributes=_struct([*TEXT_ATTRIBUTES, *INTEGER_ATTRIBUTES, "cost_usd", "success"], **{"event.timestamp": "variant"}),
+    scope=_struct(["name", "version"]),
+    resource=_struct(RESOURCE_KEYS),
+)
+#: The part of a payload that decides on an event's status.
+STATUS_FIELDS = _struct(["body"], attributes=_struct(["session.id", "user.email"], **{"event.timestamp": "variant"}))
 
 
 def _parsed_object(text: str) -> Column:
@@ -105,19 +118,24 @@ def _parsed_object(text: str) -> Column:
     return F.when(opens, F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), F.xxhash64(t).cast("string"), F.lit("]"))))
 
 
-def _only(wrapped: str, text: str) -> Column:
-    return F.when(_get(F.col(wrapped), "$[1]", "bigint") == F.xxhash64(text), _get(F.col(wrapped), "$[0]", "variant"))
+def _only(wrapped: str, text: str, type_: str) -> Column:
+    """The fields of the object that is all of ``text``, as a struct of this type."""
+    return F.when(F.try_variant_get(F.col(wrapped), "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(F.col(wrapped), "$[0]", type_))
+
+
+def _integer(v: Column) -> Column:
+    return F.when(is_integral(v), F.try_variant_get(v, "$", "bigint"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Per line: its status, the parsed batch (VARIANT) and the envelope array.
+    """Per line: its status, the batch's fields and the envelope array.
 
     Intermediate values are separate columns so each JSON document is
     parsed once and each test is evaluated once per row. The text itself is
     kept for bad lines only, since every envelope of a line repeats it.
     """
     raw = lines.select("source_file", "line_no", "line_text", _parsed_object("line_text").alias("_raw"))
-    batch = raw.select("source_file", "line_no", "line_text", _only("_raw", "line_text").alias("_batch"))
+    batch = raw.select("source_file", "line_no", "line_text", _only("_raw", "line_text", BATCH_FIELDS).alias("_batch"))
     status = (
         F.when(F.col("line_text").isNull() | is_blank(F.col("line_text")), BLANK)
         .when(F.col("_batch").isNotNull(), BATCH)
@@ -125,7 +143,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     parsed = batch.select("source_file", "line_no", "line_text", "_batch", status.alias("line_status"))
     bad_text = F.when(F.col("line_status") == BAD_BATCH, F.col("line_text")).alias("line_text")
-    envelopes = F.when(F.col("line_status") == BATCH, _get(F.col("_batch"), "$.logEvents", "array<variant>"))
+    envelopes = F.when(F.col("line_status") == BATCH, F.col("_batch.logEvents"))
     return parsed.select("source_file", "line_no", bad_text, "_batch", "line_status", envelopes.alias("_envelopes"))
 
 
@@ -143,16 +161,13 @@ def read_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def _batch_fields(b: Column) -> list[Column]:
-    def integral(path: str) -> Column:
-        return F.when(is_integral(_get(b, path, "variant")), _get(b, path, "bigint"))
-
     return [
-        _get(b, "$.owner").alias("batch_owner"),
-        _get(b, "$.logGroup").alias("batch_log_group"),
-        _get(b, "$.logStream").alias("batch_log_stream"),
-        integral("$.year").alias("batch_year"),
-        integral("$.month").alias("batch_month"),
-        integral("$.day").alias("batch_day"),
+        b["owner"].alias("batch_owner"),
+        b["logGroup"].alias("batch_log_group"),
+        b["logStream"].alias("batch_log_stream"),
+        _integer(b["year"]).alias("batch_year"),
+        _integer(b["month"]).alias("batch_month"),
+        _integer(b["day"]).alias("batch_day"),
     ]
 
 
@@ -169,9 +184,7 @@ def envelope_rows(lines: DataFrame, outer: bool = False) -> DataFrame:
     rows = p.select("source_file", "line_no", "line_text", "line_status", *_batch_fields(F.col("_batch")), gen)
     rows = rows if outer else rows.filter(F.col("event_pos").isNotNull())
     e = F.col("_env")
-    msg = _get(e, "$.message", "variant")
-    is_str = F.coalesce(variant_type(msg) == "STRING", F.lit(False))
-    ts = _get(e, "$.timestamp", "variant")
+    is_str = F.coalesce(variant_type(e["message"]) == "STRING", F.lit(False))
     return rows.select(
         "source_file",
         "line_no",
@@ -184,9 +197,9 @@ def envelope_rows(lines: DataFrame, outer: bool = False) -> DataFrame:
         "batch_year",
         "batch_month",
         "batch_day",
-        _get(e, "$.id").alias("envelope_id"),
-        F.when(is_integral(ts), _get(e, "$.timestamp", "bigint")).alias("envelope_timestamp_ms"),
-        F.when(is_str, _get(e, "$.message")).alias("message"),
+        e["id"].alias("envelope_id"),
+        _integer(e["timestamp"]).alias("envelope_timestamp_ms"),
+        F.when(is_str, F.try_variant_get(e["message"], "$", "string")).alias("message"),
         is_str.alias("message_is_string"),
     )
 
@@ -210,33 +223,28 @@ def explode_log_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def decode_envelopes(env: DataFrame) -> DataFrame:
+def decode_envelopes(env: DataFrame, payload: str = PAYLOAD) -> DataFrame:
     """Parse each message, resolve the event time and assign the status.
 
-    Adds ``status`` (NULL on rows that are not envelopes), the parsed payload
-    ``_p`` and ``event_timestamp``. Each step is its own projection so the
+    Adds ``status`` (NULL on rows that are not envelopes), the payload's fields
+    ``_p`` and ``event_timestamp``. ``payload`` names these fields: ``STATUS_FIELDS``
+    are enough where only the status is wanted. Each step is its own projection so the
     parse and the time resolution run once per envelope.
     """
     raw = env.withColumn("_raw", F.when(F.col("message_is_string"), _parsed_object("message")))
-    parsed = raw.withColumn("_p", _only("_raw", "message")).drop("_raw")
+    parsed = raw.withColumn("_p", _only("_raw", "message", payload)).drop("_raw")
     pv = F.col("_p")
-    ts_v = _get(pv, _key("attributes", "event.timestamp"), "variant")
-    fields = parsed.select(
-        "*",
-        F.when(variant_type(ts_v) == "STRING", _get(pv, _key("attributes", "event.timestamp"))).alias("_ts_text"),
-        _get(pv, _key("attributes", "session.id")).alias("_session"),
-        _get(pv, _key("attributes", "user.email")).alias("_email"),
-        _get(pv, "$.body").alias("_body"),
-    )
-    iso = fields.withColumn("_iso", iso_text_to_utc(F.col("_ts_text")))
+    time = pv["attributes"]["event.timestamp"]
+    timed_text = parsed.withColumn("_ts_text", F.when(variant_type(time) == "STRING", F.try_variant_get(time, "$", "string")))
+    iso = timed_text.withColumn("_iso", iso_text_to_utc(F.col("_ts_text")))
     ts = F.coalesce(
         F.when(F.year(F.col("_iso")).between(1, 9999), F.col("_iso")), epoch_ms_to_ts(F.col("envelope_timestamp_ms"))
     )
     timed = iso.withColumn("event_timestamp", ts)
     ok = (
-        F.col("_body").isNotNull()
-        & (F.coalesce(F.col("_session"), F.lit("")) != "")
-        & (F.coalesce(F.col("_email"), F.lit("")) != "")
+        pv["body"].isNotNull()
+        & (F.coalesce(pv["attributes"]["session.id"], F.lit("")) != "")
+        & (F.coalesce(pv["attributes"]["user.email"], F.lit("")) != "")
         & F.col("event_timestamp").isNotNull()
     )
     status = (
@@ -250,22 +258,21 @@ def decode_envelopes(env: DataFrame) -> DataFrame:
     # rows, rejects) then stay above the decode instead of being pushed down
     # and re-evaluating the whole decode inside the filter.
     labelled = timed.select("*", F.inline(F.array(F.struct(status.alias("status")))))
-    return labelled.drop("_ts_text", "_session", "_email", "_body", "_iso")
+    return labelled.drop("_ts_text", "_iso")
 
 
 def classify_events(lines: DataFrame) -> DataFrame:
     """source_file, line_no, event_pos and status of every envelope."""
-    return decode_envelopes(envelope_rows(lines)).select("source_file", "line_no", "event_pos", "status")
+    return decode_envelopes(envelope_rows(lines), STATUS_FIELDS).select("source_file", "line_no", "event_pos", "status")
 
 
 def _text(obj: str, key: str) -> Column:
-    return _get(F.col("_p"), _key(obj, key))
+    return F.col("_p")[obj][key]
 
 
 def flatten_columns() -> list[Column]:
-    """The fact columns of a decoded envelope row: direct path lookups into
-    the parsed payload (a non-object attributes value yields NULLs)."""
-    pv = F.col("_p")
+    """The fact columns of a decoded envelope row, from the payload's fields
+    (a non-object attributes value yields NULLs)."""
     attrs = {c: _text("attributes", k).alias(c) for k, c in TEXT_ATTRIBUTES.items()}
     ints = {k: text_to_bigint(_text("attributes", k)).alias(k) for k in INTEGER_ATTRIBUTES}
     res = {c: _text("resource", k).alias(c) for k, c in RESOURCE_KEYS.items()}
@@ -285,7 +292,7 @@ def flatten_columns() -> list[Column]:
         "event_timestamp": ts,
         "event_date": F.to_date(ts).alias("event_date"),
         "event_hour": F.hour(ts).alias("event_hour"),
-        "event_body": _get(pv, "$.body").alias("event_body"),
+        "event_body": F.col("_p.body").alias("event_body"),
         "cost_usd": text_to_double(_text("attributes", "cost_usd")).alias("cost_usd"),
         "success": text_to_bool(_text("attributes", "success")).alias("success"),
         "scope_name": _text("scope", "name").alias("scope_name"),
@@ -306,10 +313,10 @@ def flatten_telemetry(lines: DataFrame) -> DataFrame:
     return flatten_events(decode_envelopes(envelope_rows(lines)))
 
 
-def load_records(lines: DataFrame) -> DataFrame:
+def load_records(lines: DataFrame, payload: str = PAYLOAD) -> DataFrame:
     """Every line and envelope in one narrow frame: line status, envelope
     position (NULL for a line without envelopes) and envelope status."""
-    return decode_envelopes(envelope_rows(lines, outer=True))
+    return decode_envelopes(envelope_rows(lines, outer=True), payload)
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -354,7 +361,7 @@ def counter_columns() -> list[Column]:
 
 
 def ingest_counters_by_file(lines: DataFrame) -> DataFrame:
-    return load_records(lines).groupBy("source_file").agg(*counter_columns())
+    return load_records(lines, STATUS_FIELDS).groupBy("source_file").agg(*counter_columns())
 
 
 def load_counters(records: DataFrame) -> DataFrame:

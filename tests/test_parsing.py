@@ -111,6 +111,23 @@ def test_flattened_values(spark, dirty):
     assert str(offset["event_date"]) == "2024-02-29"
 
 
+def test_values_of_other_json_types(spark):
+    # Made-up messages: values that aren't texts, repeated keys, and parts that aren't objects.
+    attrs = {**GOOD, "session.id": 7, "model": {"b": 1, "a": [None]}, "source": None, "attempt": 3, "success": True, "cost_usd": 0.25, "event.timestamp": 2025}
+    texts = [_msg(attrs, resource=5), _msg(GOOD, scope=None)[:-1] + ', "body": "last"}', " " + _msg(GOOD, body=None), _msg(GOOD) + ",1"]
+    lines = _lines(spark, [_batch([{"id": 5, "timestamp": 1715934090500, "message": t} for t in texts] + [None, 3, []])])
+    assert [r["status"] for r in parsing.classify_events(lines).orderBy("event_pos").collect()] == ["inserted"] * 2 + ["missing_required", "bad_event_json"] + ["missing_required"] * 3
+    first, second = parsing.flatten_telemetry(lines).orderBy("event_pos").collect()
+    names = ["event_id", "session_id", "model", "source", "attempt", "success", "cost_usd", "resource_practice", "scope_name", "event_hour"]
+    assert [first[n] for n in names] == ["5", "7", '{"a":[null],"b":1}', None, 3, True, 0.25, None, "s", 8]
+    assert (second["event_body"], second["scope_name"], second["resource_practice"]) == ("last", None, "P")
+
+
+def test_fields_of_a_message_are_read_together(spark, dirty):
+    plan = parsing.flatten_telemetry(dirty)._jdf.queryExecution().executedPlan().toString()
+    assert "StructField(session.id" in plan and "$.attributes" not in plan
+
+
 def test_coercion_rules(spark):
     from devpulse.functions import text_to_bigint, text_to_bool, text_to_double
 
