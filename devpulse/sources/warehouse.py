@@ -71,21 +71,22 @@ class Warehouse:
     def write_delivery(self, lines: DataFrame, run: int) -> dict[str, int]:
         """Decode delivery lines, store what they hold, and return the load counters.
 
-        The counters are observed while the rows are written. Tasks that ran
-        again because an executor was lost are observed twice; then the stored
-        rows tell, and the lines are counted once more.
+        The counters are observed where lines are decoded. Tasks that ran again
+        there because an executor was lost are observed twice. The tasks that
+        write are observed once each, whatever happens, so their counts of rows
+        tell; then the lines are counted once more.
         """
-        observed = Observation(f"load-{run}")
+        observed, written = Observation(f"load-{run}"), Observation(f"written-{run}")
         records = parsing.load_records(lines)
         rows = parsing.rows_to_store(records.observe(observed, *parsing.counter_columns()))
         # Each date's rows come together, large dates in several tasks, so few files are written.
-        rows.hint("rebalance", "status", "event_date").write.partitionBy("status", "event_date").parquet(f"{self.root}/records/load={run}")
-        written = {r["status"]: r["count"] for r in self._table(f"records/load={run}", "status string").groupBy("status").count().collect()}
+        rows = rows.hint("rebalance", "status", "event_date").observe(written, *[F.count_if(F.col("status") == s).alias(f"{s}_rows") for s in parsing.COUNTED_AS])
+        rows.write.partitionBy("status", "event_date").parquet(f"{self.root}/records/load={run}")
         try:
-            counters = observed.get
+            counters, stored = observed.get, written.get
         except Py4JJavaError:  # Spark skips the whole plan of a delivery that it knows to be empty
-            counters = {}
-        if any(counters.get(name) != written.get(status, 0) for status, name in parsing.COUNTED_AS.items()):
+            counters, stored = {}, {}
+        if not counters or any(counters[name] != stored.get(f"{status}_rows") for status, name in parsing.COUNTED_AS.items()):
             counters = parsing.load_counters(records).first().asDict()
         return {name: int(counters[name]) for name in COUNTER_NAMES}
 

@@ -12,6 +12,7 @@ from devpulse.operators import parsing
 from devpulse.operators import usage as usage_ops
 from devpulse.operators.usage import rewrite_dates_with_copies
 from devpulse.plans import ingestion
+from devpulse.schema import LINES_SCHEMA
 from devpulse.sources.warehouse import Warehouse
 
 
@@ -157,3 +158,19 @@ def test_counters_observed_twice_are_counted_again(spark, wh, sf0001, monkeypatc
     monkeypatch.setattr(Observation, "get", property(lambda self: {name: 2 * n for name, n in expected.items()}))
     row = ingestion.load(wh, lines, staff).first()
     assert {name: row[name] for name in expected} == expected
+
+
+def test_stored_rows_are_counted_as_they_are_written(spark, wh, sf0001, monkeypatch):
+    lines, _ = _inputs(spark, sf0001)
+    expected = parsing.load_counters(parsing.load_records(lines)).first().asDict()
+    for name in ("_table", "runs"):
+        monkeypatch.setattr(wh, name, lambda *args: pytest.fail("a load reads back what it stored"))
+    monkeypatch.setattr(parsing, "load_counters", lambda records: pytest.fail("a load decodes its lines twice"))
+    assert wh.write_delivery(lines, 1) == expected
+
+
+@pytest.mark.parametrize("texts", [[], ["", " "], ["{}", "", "{}"]])
+def test_delivery_without_rows_to_store(spark, wh, texts):
+    lines = spark.createDataFrame([("f", i, None, t) for i, t in enumerate(texts)], LINES_SCHEMA)
+    counters = wh.write_delivery(lines, 1)
+    assert {name: n for name, n in counters.items() if n} == ({"batches_seen": 2} if "{}" in texts else {})
