@@ -20,13 +20,12 @@ BATCH_OWNER_DEFAULT = "unknown"
 ORDER = ["event_timestamp", "event_id", "source_file", "batch_line", "event_pos"]
 
 
-def _string_map(pairs: list[tuple[str, Column]]) -> Column:
-    m = F.create_map(*[x for k, v in pairs for x in (F.lit(k), v.cast("string"))])
-    return F.map_filter(m, lambda k, v: v.isNotNull())
+def _texts(pairs: list[tuple[str, Column]]) -> Column:
+    return F.struct(*[v.cast("string").alias(k) for k, v in pairs])
 
 
 def payload_json() -> Column:
-    """The event's payload document as JSON text: body, attributes, scope, resource."""
+    """The event's payload document as JSON text: body, attributes, scope, resource. Null values are left out."""
     iso = F.date_format(F.col("event_timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     attrs = [("event.timestamp", iso)]
     attrs += [(k, F.col(c)) for k, c in TEXT_ATTRIBUTES.items()]
@@ -36,11 +35,11 @@ def payload_json() -> Column:
     resource = [(k, F.col(c)) for k, c in RESOURCE_KEYS.items()]
     doc = F.struct(
         F.col("event_body").alias("body"),
-        _string_map(attrs).alias("attributes"),
-        _string_map(scope).alias("scope"),
-        _string_map(resource).alias("resource"),
+        _texts(attrs).alias("attributes"),
+        _texts(scope).alias("scope"),
+        _texts(resource).alias("resource"),
     )
-    return F.to_json(doc)
+    return F.to_json(doc, {"ignoreNullFields": "true"})
 
 
 def pack_log_batches(ev: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -122,3 +122,16 @@ def test_export_moves_and_sorts_events_once(spark, sf0001, tmp_path):
     plain, packed = (ingestion.export_batches(ev, f"{tmp_path}/{c}", compression=c) for c in ("none", "gzip"))
     assert sorted(plain.collect()) == sorted(packed.collect())
     assert [p.name for p in (tmp_path / "gzip").iterdir()] == ["lines"]
+
+
+def test_payloads_leave_out_nulls(spark, tables):
+    """Made-up events: one with few values, one with none but its time."""
+    folder = tables([{"event_body": "b", "session_id": "s", "user_email": 'e"', "attempt": 2, "cost_usd": 1e-7, "success": True, "host_name": "h"}, {}])
+    payloads = ingestion.Inputs(spark, folder).events().orderBy("event_id").select(packing.payload_json().alias("payload"))
+    time = '"event.timestamp":"2025-09-01T00:00:00.000000Z"'
+    assert [r.payload for r in payloads.collect()] == [
+        '{"body":"b","attributes":{' + time + r',"session.id":"s","user.email":"e\"","attempt":"2","cost_usd":"1.0E-7","success":"true"},"scope":{},"resource":{"host.name":"h"}}',
+        '{"attributes":{' + time + '},"scope":{},"resource":{}}',
+    ]
+    # Functions on maps with conditions of their own run outside of generated code.
+    assert "lambda" not in payloads._jdf.queryExecution().executedPlan().toString()
